@@ -58,20 +58,33 @@ def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
     return df.select(*out)
 
 
-def _reader(spark: SparkSession, encoding: str | None = None):
+# Never equal to a field's text: lets a quoted empty field ("") read as ''
+# while an unquoted empty field still reads as NULL.
+_NO_NULL_TOKEN = "\u0000\u0001"
+
+
+def _reader(spark: SparkSession, encoding: str | None = None, keep_empty_strings: bool = False):
     r = spark.read.options(**_READ_OPTIONS)
     if encoding:
         r = r.option("encoding", encoding)
+    if keep_empty_strings:
+        r = r.option("nullValue", _NO_NULL_TOKEN)
     return r
 
 
-def scan_csv_strings(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
-    """Read a headed file with every column as text; an empty field is NULL."""
-    return _reader(spark, encoding).option("inferSchema", "false").csv(path)
+def scan_csv_strings(spark: SparkSession, path: str, encoding: str | None = None,
+                     keep_empty_strings: bool = False) -> DataFrame:
+    """Read a headed file with every column as text; an empty field is NULL.
+
+    With ``keep_empty_strings`` a quoted empty field (as this library writes
+    an empty string) reads back as '' instead of NULL.
+    """
+    return _reader(spark, encoding, keep_empty_strings).option("inferSchema", "false").csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             text_columns: Sequence[str] = (), encoding: str | None = None) -> DataFrame:
+             text_columns: Sequence[str] = (), encoding: str | None = None,
+             keep_empty_strings: bool = False) -> DataFrame:
     """Read a headed file, inferring column types unless a schema is given.
 
     ``text_columns`` are kept as text even when their values look numeric
@@ -83,7 +96,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         schema = T.StructType(
             [T.StructField(f.name, T.StringType() if f.name in keep else f.dataType, True) for f in inferred.fields]
         )
-    return _reader(spark, encoding).schema(schema).csv(path)
+    return _reader(spark, encoding, keep_empty_strings).schema(schema).csv(path)
 
 
 def scan_csv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
@@ -120,4 +133,4 @@ def retype_via_csv(df: DataFrame, path: str, text_columns: Sequence[str] = ()) -
     """
     spark = df.sparkSession
     sink_csv(df, path)
-    return scan_csv(spark, path, text_columns=text_columns)
+    return scan_csv(spark, path, text_columns=text_columns, keep_empty_strings=True)
