@@ -21,7 +21,7 @@ from tablewright.operators import delivery as D
 from tablewright.operators.clean import replace_value
 from tablewright.operators.quality import check_counts
 from tablewright.operators.relational import preview, profile_columns
-from tablewright.session import fresh_folder
+from tablewright.session import fresh_folder, shared_root
 from tablewright.sources.csv import scan_csv, sink_csv
 from tablewright.sources.publish import is_published, publish_once, read_published
 from tablewright.sources.tables import AD_DELIVERY, DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS, read_table
@@ -291,6 +291,7 @@ def run_refresh(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
         sink_csv(df, path)
         reports[name] = path
 
+    shared_root(spark)
     extract = D.extract_period_impressions(delivery, start, end).checkpoint(eager=True)
     clean = D.clean_delivery(extract)
     cmap = D.clean_brand_map(brand_map)
