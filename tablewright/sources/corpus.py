@@ -21,15 +21,16 @@ from tablewright.session import list_files_recursive, qualified
 CORPUS_SCHEMA = "path string, content string"
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri)
+# Functions run on executors are built by factories and import what they
+# use, so they ship whole and need nothing of this package on the workers.
 
 
 def _read_batches(root_uri: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root_uri)
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root_uri)
         base = base.rstrip("/")
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -72,7 +73,10 @@ def scan_file_corpus(spark: SparkSession, root: str, files_per_task: int = 256)
 
 def _write_batches(root_uri: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root_uri)
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root_uri)
         base = base.rstrip("/")
         for batch in batches:
             paths = batch.column("path").to_pylist()

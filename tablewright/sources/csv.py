@@ -9,7 +9,7 @@ tokens as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,17 +84,25 @@ def scan_csv_strings(spark: SparkSession, path: str, encoding: str | None = None
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              text_columns: Sequence[str] = (), encoding: str | None = None,
-             keep_empty_strings: bool = False) -> DataFrame:
+             keep_empty_strings: bool = False, overrides: Mapping[str, T.DataType] | None = None) -> DataFrame:
     """Read a headed file, inferring column types unless a schema is given.
 
     ``text_columns`` are kept as text even when their values look numeric
-    (codes with leading zeros, masks); the rest take Spark's inferred types.
+    (codes with leading zeros, masks); ``overrides`` pins other columns to a
+    type (such as BIGINT for a key that joins a BIGINT column); the rest take
+    Spark's inferred types.
     """
     if schema is None:
         inferred = _reader(spark, encoding).option("inferSchema", "true").csv(path).schema
         keep = set(text_columns)
+        pinned = dict(overrides or {})
         schema = T.StructType(
-            [T.StructField(f.name, T.StringType() if f.name in keep else f.dataType, True) for f in inferred.fields]
+            [
+                T.StructField(
+                    f.name, T.StringType() if f.name in keep else pinned.get(f.name, f.dataType), True
+                )
+                for f in inferred.fields
+            ]
         )
     return _reader(spark, encoding, keep_empty_strings).schema(schema).csv(path)
 
