@@ -2,13 +2,15 @@
 
 Jobs that write intermediate or published data need a folder every executor
 can reach. The cluster names one in ``spark.checkpoint.dir``; this module
-reads it from the running session and never invents a machine-local one.
+reads it from the running session; only a local-mode session, whose
+executors all share one machine, may fall back to a folder of its own.
 Filesystem calls go through Hadoop's ``FileSystem`` so they work the same on
 HDFS, object stores and local disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,7 +25,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Prefers the folder already set on the SparkContext, then the
     ``spark.checkpoint.dir`` setting, which it also applies to the context
-    so that ``DataFrame.checkpoint()`` works.
+    so that ``DataFrame.checkpoint()`` works. Only a local-mode session
+    without either gets a folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +35,10 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        # In local mode every executor runs in this process, so a folder of
+        # this machine is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="tablewright-checkpoints-")
     if not configured:
         raise MissingSharedFolder(
             "set spark.checkpoint.dir to a folder shared by all executors"
