@@ -145,23 +145,27 @@ def _convert(c: DeclaredColumn, raw: Column) -> Column:
     return raw.cast("string")
 
 
+def conformed_columns(df: DataFrame, table: DeclaredTable) -> list[Column]:
+    """The declared columns as converted expressions over ``df``; absent ones are NULL."""
+    present = set(df.columns)
+    return [
+        _convert(c, q(c.name) if c.name in present else F.lit(None).cast("string")).alias(c.name)
+        for c in table.columns
+    ]
+
+
 def conform_table(df: DataFrame, table: DeclaredTable, keep: Sequence[str] = ()) -> DataFrame:
     """The declared columns in declared order, converted; absent columns are NULL.
 
     Other input columns are dropped unless listed in ``keep``.
     """
-    present = set(df.columns)
-    cols = []
-    for c in table.columns:
-        raw = q(c.name) if c.name in present else F.lit(None).cast("string")
-        cols.append(_convert(c, raw).alias(c.name))
-    return df.select(*cols, *[q(k) for k in keep])
+    return df.select(*conformed_columns(df, table), *[q(k) for k in keep])
 
 
-def cast_failures(df: DataFrame, table: DeclaredTable, carry: Sequence[str]) -> DataFrame:
-    """One row per (row, numeric column) whose non-NULL raw value did not convert.
+def cast_failure_array(df: DataFrame, table: DeclaredTable) -> Column:
+    """ARRAY<STRUCT<column, value>> of a row's numeric cells that did not convert.
 
-    Columns: ``carry`` as stored, then ``column`` and ``value`` (the raw text).
+    A cell fails when its raw value is not NULL but converts to NULL.
     """
     present = set(df.columns)
     checks = []
@@ -173,8 +177,17 @@ def cast_failures(df: DataFrame, table: DeclaredTable, carry: Sequence[str]) ->
             F.when(raw.isNotNull() & _convert(c, raw).isNull(),
                    F.struct(F.lit(c.name).alias("column"), raw.alias("value")))
         )
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return df.select(*[q(c) for c in carry], F.explode(found).alias("__f")).select(
+    if not checks:
+        return F.array().cast("array<struct<column:string,value:string>>")
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def cast_failures(df: DataFrame, table: DeclaredTable, carry: Sequence[str]) -> DataFrame:
+    """One row per (row, numeric column) whose non-NULL raw value did not convert.
+
+    Columns: ``carry`` as stored, then ``column`` and ``value`` (the raw text).
+    """
+    return df.select(*[q(c) for c in carry], F.explode(cast_failure_array(df, table)).alias("__f")).select(
         *[q(c) for c in carry], "__f.column", "__f.value"
     )
 

@@ -270,89 +270,174 @@ def _validate(params: Mapping[str, str]) -> tuple[str, str, str]:
     return start.isoformat(), end.isoformat(), str(params["refresh_qtr"])
 
 
-def run_refresh(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame, params: Mapping[str, str],
-                layout: RefreshLayout) -> RefreshResult:
-    """Checked, enriched weekly impressions for one quarter, published once.
-
-    Order of decisions: an empty extract or a repeated brand code fails the
-    run; a NULL product code or a campaign/buy that is not one-to-one holds
-    it as pending; a brand join that changes the row count or leaves a
-    brand NULL fails it; existing output for the quarter fails it. Each
-    failing check writes its report. Otherwise the quarter is published to
-    both destinations (guarded copy last) with the hierarchy exceptions.
+def tag_periods(delivery: DataFrame, periods: list[tuple[str, str, str]]) -> DataFrame:
+    """Agency-brand delivery rows tagged with every period whose span holds their week.
+
+    ``periods`` are (start, end, label). A bounding filter over all periods
+    reaches the Parquet scan; the per-period match is one array filter per
+    row, so every period is extracted in a single scan.
     """
-    start, end, qtr = _validate(params)
-    spark = delivery.sparkSession
-    run_id = uuid.uuid4().hex[:12]
-    reports: dict[str, str] = {}
+    lo = min(p[0] for p in periods)
+    hi = max(p[1] for p in periods)
+    rows = D.delivery_period_rows(delivery, lo, hi)
+    spans = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(start).cast("date").alias("start"), F.lit(end).cast("date").alias("end"))
+        for start, end, label in periods
+    ])
+    hits = F.filter(spans, lambda p: (F.col("bda_start_week") >= p["start"]) & (F.col("bda_end_week") <= p["end"]))
+    return rows.select("*", F.explode(F.transform(hits, lambda p: p["label"])).alias("refresh_qtr"))
+
+
+def period_extracts(delivery: DataFrame, periods: list[tuple[str, str, str]]) -> DataFrame:
+    """The period extract of every period at once, keyed by ``refresh_qtr``."""
+    return tag_periods(delivery, periods).groupBy("refresh_qtr", *DELIVERY_DIMENSIONS).agg(
+        F.sum("impressions").alias("impressions")
+    )
+
+
+def _per_period(df: DataFrame, check: str) -> DataFrame:
+    return df.groupBy("refresh_qtr").agg(F.count(F.lit(1)).alias("n")).select("refresh_qtr", F.lit(check).alias("check"), "n")
+
+
+def gate_counts(extracts: DataFrame, cleaned_map: DataFrame) -> dict[tuple[str, str], int]:
+    """Failing counts of the blocking and holding checks, for every period in one action."""
+    clean = D.clean_delivery(extracts)
+    codes = cleaned_map.select(F.col("donovon_code").alias("__code"))
+    parts = [
+        _per_period(extracts, "extract"),
+        _per_period(clean.where(F.col("product_code").isNull()), "null_product_code"),
+        _per_period(extracts.groupBy("refresh_qtr", "campaign_id").agg(F.count_distinct("buy").alias("c"))
+                    .where(F.col("c") > 1), "campaign_multiple_buys"),
+        _per_period(extracts.groupBy("refresh_qtr", "buy").agg(F.count_distinct("campaign_id").alias("c"))
+                    .where(F.col("c") > 1), "buy_multiple_campaigns"),
+        _per_period(clean.where(F.col("product_code").isNotNull())
+                    .join(codes, F.col("product_code") == F.col("__code"), "left_anti")
+                    .select("refresh_qtr", "product_code", "buy").distinct(), "unmapped_product_code"),
+        D.duplicate_brand_code_report(cleaned_map).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(None).cast("string").alias("refresh_qtr"), F.lit("duplicate_brand_code").alias("check"), "n"),
+    ]
+    union = parts[0]
+    for p_ in parts[1:]:
+        union = union.unionByName(p_)
+    return {(r["refresh_qtr"], r["check"]): int(r["n"]) for r in union.collect()}
+
 
-    def write_report(name: str, df: DataFrame) -> None:
-        path = layout.report(qtr, name, run_id)
-        sink_csv(df, path)
-        reports[name] = path
+def brand_join_counts(extracts: DataFrame, brand_lookup: DataFrame) -> dict[str, tuple[int, int, int]]:
+    """Per period: rows before and after the brand join, and joined rows without a brand.
 
+    Computed from per-code counts of the lookup, without materializing the join.
+    """
+    per_code = brand_lookup.groupBy(F.col("donovon_code").alias("__code")).agg(
+        F.count(F.lit(1)).alias("__m"), F.count_if(F.col(D.BRAND_COLUMN).isNull()).alias("__m_null")
+    )
+    clean = D.clean_delivery(extracts).select("refresh_qtr", "product_code")
+    joined = clean.join(F.broadcast(per_code), F.col("product_code").eqNullSafe(F.col("__code")), "left")
+    rows = joined.groupBy("refresh_qtr").agg(
+        F.count(F.lit(1)).alias("before"),
+        F.sum(F.coalesce(F.col("__m"), F.lit(1))).alias("after"),
+        F.sum(F.when(F.col("__m").isNull(), F.lit(1)).otherwise(F.col("__m_null"))).alias("no_brand"),
+    ).collect()
+    return {r["refresh_qtr"]: (int(r["before"]), int(r["after"]), int(r["no_brand"])) for r in rows}
+
+
+def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
+                  params_list: list[Mapping[str, str]], layout: RefreshLayout) -> list[RefreshResult]:
+    """Checked, enriched weekly impressions for several periods, each published once.
+
+    Order of decisions per period: an empty extract or a repeated brand code
+    fails the run; a NULL product code or a campaign/buy that is not
+    one-to-one holds it as pending; a brand join that changes the row count
+    or leaves a brand NULL fails it; existing output for the period fails
+    it. Each failing check writes its report. Otherwise the period is
+    published to both destinations (guarded copy last), with its hierarchy
+    exceptions report.
+
+    The delivery table is scanned once for all periods: the tagged extract
+    is checkpointed to the shared folder, and every count, report and
+    published table is computed from it.
+    """
+    periods = [_validate(p) for p in params_list]
+    spark = delivery.sparkSession
     shared_root(spark)
-    extract = D.extract_period_impressions(delivery, start, end).checkpoint(eager=True)
-    clean = D.clean_delivery(extract)
+    run_id = uuid.uuid4().hex[:12]
+    extracts = period_extracts(delivery, periods).checkpoint(eager=True)
     cmap = D.clean_brand_map(brand_map)
     brand_lookup = D.dedupe_brand_map(cmap)
+    counts = gate_counts(extracts, cmap)
+    joins: dict[str, tuple[int, int, int]] | None = None
+    clean_hierarchy = D.clean_hierarchy(hierarchy)
+    results = []
+    for start, end, qtr in periods:
+        reports: dict[str, str] = {}
+
+        def n(check: str) -> int:
+            return counts.get((qtr, check), 0)
+
+        def write_report(name: str, df: DataFrame) -> None:
+            path = layout.report(qtr, name, run_id)
+            sink_csv(df, path)
+            reports[name] = path
+
+        extract = extracts.where(F.col("refresh_qtr") == qtr).drop("refresh_qtr")
+        clean = D.clean_delivery(extract)
+        if n("extract") == 0:
+            results.append(RefreshResult("failed", "no delivery rows in the period", qtr))
+            continue
+        if counts.get((None, "duplicate_brand_code"), 0):
+            write_report("duplicate_brand_code", D.duplicate_brand_code_report(cmap))
+            results.append(RefreshResult("failed", "duplicate product codes in the brand map", qtr, reports=reports))
+            continue
+        if n("unmapped_product_code"):
+            write_report("unmapped_product_code", D.unmapped_product_code_report(clean, cmap))
+        held = []
+        if n("null_product_code"):
+            write_report("null_product_code", D.null_product_code_report(clean))
+            held.append("null product codes")
+        if n("campaign_multiple_buys"):
+            write_report("multiple_buy", D.multiple_buy_report(clean, D.campaign_buy_counts(extract)))
+            held.append("campaigns with several buys")
+        if n("buy_multiple_campaigns"):
+            write_report("multiple_campaign", D.multiple_campaign_report(clean, D.buy_campaign_counts(extract)))
+            held.append("buys in several campaigns")
+        if held:
+            results.append(RefreshResult("pending", "quality checks hold the run: " + ", ".join(held), qtr,
+                                         reports=reports))
+            continue
+        if joins is None:
+            joins = brand_join_counts(extracts, brand_lookup)
+        before, after, no_brand = joins.get(qtr, (0, 0, 0))
+        if before != after:
+            results.append(RefreshResult("failed", f"brand join changed row count {before} -> {after}", qtr,
+                                         reports=reports))
+            continue
+        if no_brand:
+            write_report("null_brand_names", D.null_brand_rows_report(clean, brand_lookup))
+            results.append(RefreshResult("failed", "rows without a brand name after the brand join", qtr,
+                                         reports=reports))
+            continue
+        if is_published(spark, layout.destinations, qtr):
+            results.append(RefreshResult("failed", f"output for {qtr} already exists", qtr, reports=reports))
+            continue
+        weekly = D.weekly_brand_impressions(clean, brand_lookup)
+        published = D.publishable_rows(weekly, clean_hierarchy, qtr)
+        outcome = publish_once(published.select(*PUBLISHED_SCHEMA.fieldNames()), layout.destinations, qtr)
+        if not outcome.published:
+            results.append(RefreshResult("failed", outcome.reason, qtr, reports=reports))
+            continue
+        copy = read_published(spark, layout.destinations[-1], qtr)
+        exceptions = D.hierarchy_exceptions_report(copy)
+        done = check_counts({"rows": copy, "exceptions": exceptions})
+        if done["exceptions"]:
+            write_report("hierarchy_exceptions", exceptions)
+        results.append(RefreshResult("success", "published", qtr, published_rows=done["rows"], reports=reports,
+                                     copies=outcome.copies))
+    return results
 
-    dup = D.duplicate_brand_code_report(cmap)
-    null_code = D.null_product_code_report(clean)
-    multi_buy = D.campaign_buy_counts(extract)
-    multi_campaign = D.buy_campaign_counts(extract)
-    unmapped = D.unmapped_product_code_report(clean, cmap)
-    counts = check_counts({
-        "extract": extract, "duplicate_brand_code": dup, "null_product_code": null_code,
-        "campaign_multiple_buys": multi_buy, "buy_multiple_campaigns": multi_campaign,
-        "unmapped_product_code": unmapped,
-    })
-    if counts["extract"] == 0:
-        return RefreshResult("failed", "no delivery rows in the period", qtr)
-    if counts["duplicate_brand_code"]:
-        write_report("duplicate_brand_code", dup)
-        return RefreshResult("failed", "duplicate product codes in the brand map", qtr, reports=reports)
-    if counts["unmapped_product_code"]:
-        write_report("unmapped_product_code", unmapped)
-    held = []
-    if counts["null_product_code"]:
-        write_report("null_product_code", null_code)
-        held.append("null product codes")
-    if counts["campaign_multiple_buys"]:
-        write_report("multiple_buy", D.multiple_buy_report(clean, multi_buy))
-        held.append("campaigns with several buys")
-    if counts["buy_multiple_campaigns"]:
-        write_report("multiple_campaign", D.multiple_campaign_report(clean, multi_campaign))
-        held.append("buys in several campaigns")
-    if held:
-        return RefreshResult("pending", "quality checks hold the run: " + ", ".join(held), qtr, reports=reports)
-
-    cardinality = D.brand_join_cardinality(clean, brand_lookup)
-    null_brand = D.null_brand_rows_report(clean, brand_lookup)
-    card = cardinality.collect()[0]
-    n_null_brand = check_counts({"null_brand": null_brand})["null_brand"]
-    if not card["passed"]:
-        return RefreshResult("failed", f"brand join changed row count {card['rows_before']} -> {card['rows_after']}",
-                             qtr, reports=reports)
-    if n_null_brand:
-        write_report("null_brand_names", null_brand)
-        return RefreshResult("failed", "rows without a brand name after the brand join", qtr, reports=reports)
-
-    if is_published(spark, layout.destinations, qtr):
-        return RefreshResult("failed", f"output for {qtr} already exists", qtr, reports=reports)
-
-    weekly = D.weekly_brand_impressions(clean, brand_lookup)
-    published = D.publishable_rows(weekly, D.clean_hierarchy(hierarchy), qtr)
-    outcome = publish_once(published.select(*PUBLISHED_SCHEMA.fieldNames()), layout.destinations, qtr)
-    if not outcome.published:
-        return RefreshResult("failed", outcome.reason, qtr, reports=reports)
-    copy = read_published(spark, layout.destinations[-1], qtr)
-    exceptions = D.hierarchy_exceptions_report(copy)
-    counts = check_counts({"rows": copy, "exceptions": exceptions})
-    if counts["exceptions"]:
-        write_report("hierarchy_exceptions", exceptions)
-    return RefreshResult("success", "published", qtr, published_rows=counts["rows"], reports=reports,
-                         copies=outcome.copies)
+
+def run_refresh(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame, params: Mapping[str, str],
+                layout: RefreshLayout) -> RefreshResult:
+    """Checked, enriched weekly impressions for one period, published once (see :func:`run_refreshes`)."""
+    return run_refreshes(delivery, brand_map, hierarchy, [params], layout)[0]
 
 
 def published_or_empty(spark: SparkSession, layout: RefreshLayout, refresh_qtr: str) -> DataFrame:
@@ -398,8 +483,8 @@ def campaign_refresh_all_quarters(spark: SparkSession, tables_dir: str, out_root
     layout = RefreshLayout(out_root or fresh_folder(spark, "campaign_refresh_all_quarters"))
     delivery, brand_map, hierarchy = _tables(spark, tables_dir)
     rows = []
-    for params in fiscal_quarters(quarters):
-        r = run_refresh(delivery, brand_map, hierarchy, params, layout)
+    params_list = fiscal_quarters(quarters)
+    for params, r in zip(params_list, run_refreshes(delivery, brand_map, hierarchy, params_list, layout)):
         rows.append((params["refresh_qtr"], dt.date.fromisoformat(params["start_date"]),
                      dt.date.fromisoformat(params["end_date"]), r.status, int(r.published_rows)))
     schema = "refresh_qtr string, start_date date, end_date date, status string, published_rows bigint"

@@ -153,8 +153,25 @@ SELECT product_code_brand_name, campaign_id, buy, {", ".join(_H_COLS)}
 FROM ({published_sql(*EXTRACT, "FY24Q1")}) WHERE Event_Key IS NULL
 """
 
-# The first quarter passes every gate on these tables, so it publishes.
-CAMPAIGN_REFRESH_SQL = published_sql(*EXTRACT, "FY24Q1")
+
+
+def gate_passes_sql(lo: str, hi: str) -> str:
+    """TRUE when a refresh of [lo, hi] passes every check and may publish."""
+    dup = f"SELECT donovon_code FROM (SELECT donovon_code, count(*) OVER (PARTITION BY donovon_code) AS n FROM ({CLEAN_BRAND_MAP_SQL})) WHERE n > 1"
+    one_many = f"SELECT campaign_id FROM ({extract_sql(lo, hi)}) GROUP BY campaign_id HAVING count(DISTINCT buy) > 1"
+    many_one = f"SELECT buy FROM ({extract_sql(lo, hi)}) GROUP BY buy HAVING count(DISTINCT campaign_id) > 1"
+    return f"""(
+  (SELECT count(*) FROM ({extract_sql(lo, hi)})) > 0
+  AND NOT EXISTS ({dup})
+  AND NOT EXISTS (SELECT 1 FROM ({clean_sql(lo, hi)}) WHERE product_code IS NULL)
+  AND NOT EXISTS ({one_many}) AND NOT EXISTS ({many_one})
+  AND (SELECT count(*) FROM ({clean_sql(lo, hi)})) = (SELECT count(*) FROM ({enriched_sql(lo, hi)}))
+  AND NOT EXISTS (SELECT 1 FROM ({enriched_sql(lo, hi)}) WHERE new_bda_brand_names IS NULL)
+)"""
+
+
+# Published rows of the first quarter: all of them if the gate passes, none otherwise.
+CAMPAIGN_REFRESH_SQL = f"SELECT * FROM ({published_sql(*EXTRACT, 'FY24Q1')}) WHERE {gate_passes_sql(*EXTRACT)}"
 PUBLISH_WEEKLY_ONCE_SQL = CAMPAIGN_REFRESH_SQL
 
 DEDUPE_DELIVERY_SQL = "SELECT DISTINCT * FROM ad_delivery"

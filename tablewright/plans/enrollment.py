@@ -14,8 +14,10 @@ from tablewright.operators.schema import (
     ENROLLMENT_TRENDS,
     USER_DETAILS,
     assign_sequence,
+    cast_failure_array,
     cast_failures,
     conform_table,
+    conformed_columns,
 )
 from tablewright.session import fresh_folder, list_folders
 from tablewright.sources.tables import read_table
@@ -290,16 +292,19 @@ def loaded_batches(spark: SparkSession, table_root: str) -> list[str]:
     return [t for t in tokens if completed_copy(spark, f"{table_root}/batches", t)]
 
 
+QUARANTINE_COLUMN = "failed_cells"
+
+
 def load_enrollment_batches(raw: DataFrame, table_root: str, stop_after: int | None = None) -> list[str]:
     """Append each not-yet-loaded batch to the typed table, in ascending batch order.
 
-    A batch is one distinct ``Load_Batch`` value (NULL forms one batch).
-    Its failed conversions are quarantined first, then its rows are written
-    to a fresh attempt folder; Spark's commit marker on that folder records
-    the batch as loaded. A restart skips recorded batches, and a batch
-    stopped half-way is redone in a new attempt that readers pick instead of
-    the incomplete one. ``stop_after`` ends the run after that many batches.
-    Returns the tokens loaded by this run.
+    A batch is one distinct ``Load_Batch`` value (NULL forms one batch). Its
+    rows are converted and written, together with each row's quarantined
+    cells, into a fresh attempt folder in one job; Spark's commit marker on
+    that folder records the batch as loaded. A restart skips recorded
+    batches, and a batch stopped half-way is redone in a new attempt that
+    readers pick instead of the incomplete one. ``stop_after`` ends the run
+    after that many batches. Returns the tokens loaded by this run.
     """
     from tablewright.sources.publish import publish_once
 
@@ -314,21 +319,41 @@ def load_enrollment_batches(raw: DataFrame, table_root: str, stop_after: int | N
         if stop_after is not None and len(loaded) >= stop_after:
             break
         rows = raw.where(q("Load_Batch").isNull() if label is None else q("Load_Batch") == F.lit(label))
-        publish_once(enrollment_failures(rows), [f"{table_root}/quarantine"], token)
-        publish_once(conform_enrollment(rows, keep_batch=True), [f"{table_root}/batches"], token)
+        typed = rows.select(
+            *conformed_columns(rows, ENROLLMENT_TRENDS),
+            q("Load_Batch"),
+            cast_failure_array(rows, ENROLLMENT_TRENDS).alias(QUARANTINE_COLUMN),
+        )
+        publish_once(typed, [f"{table_root}/batches"], token)
         loaded.append(token)
     return loaded
 
 
-def read_loaded_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The typed table: one complete attempt per loaded batch."""
+def _loaded_paths(spark: SparkSession, table_root: str) -> list[str]:
     from tablewright.sources.publish import completed_copy
 
+    return [completed_copy(spark, f"{table_root}/batches", t) for t in loaded_batches(spark, table_root)]
+
+
+def read_loaded_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The typed table: one complete attempt per loaded batch."""
     schema = ENROLLMENT_TRENDS.spark_schema().add("Load_Batch", "string")
-    paths = [completed_copy(spark, f"{table_root}/batches", t) for t in loaded_batches(spark, table_root)]
+    paths = _loaded_paths(spark, table_root)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.parquet(*paths).select(*schema.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
+    """Cells of loaded batches that failed to convert: Key_Cp_Id, Month, County, column, value, Load_Batch."""
+    paths = _loaded_paths(spark, table_root)
+    if not paths:
+        return spark.createDataFrame([], "Key_Cp_Id string, Month string, County string, column string, "
+                                         "value string, Load_Batch string")
+    t = spark.read.parquet(*paths)
+    return t.select("Key_Cp_Id", "Month", "County", "Load_Batch", F.explode(QUARANTINE_COLUMN).alias("f")).select(
+        "Key_Cp_Id", "Month", "County", "f.column", "f.value", "Load_Batch"
+    )
 
 
 def enrollment_batch_load(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
