@@ -8,7 +8,7 @@ expressions so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Digits, optionally followed by one trailing ".0".
@@ -72,3 +72,8 @@ def mask_set(mask: Column, position: int) -> Column:
 def mask_flags(mask: Column, width: int) -> Column:
     """ARRAY<INT> of the first ``width`` positions as decoded by :func:`mask_flag`."""
     return F.array(*[mask_flag(mask, i) for i in range(1, width + 1)])
+
+
+def mask_decode(df: DataFrame, col: str, width: int, prefix: str = "pos_") -> DataFrame:
+    """Add ``pos_1..pos_<width>`` INT columns decoding a normalized mask column."""
+    return df.withColumns({f"{prefix}{i}": mask_flag(F.col(f"`{col}`"), i) for i in range(1, width + 1)})

@@ -154,3 +154,29 @@ def check_counts(checks: Mapping[str, DataFrame]) -> dict[str, int]:
     for p in parts[1:]:
         union = union.unionByName(p)
     return {r["check"]: int(r["n"]) for r in union.collect()}
+
+
+# How a failing check affects a run: stop it, hold it for review, or only report.
+GATE_ACTIONS = ("stop", "hold", "report")
+
+
+def quality_gate(reports: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per check (``check, failures, action, passed``) plus a ``gate`` row.
+
+    ``reports`` maps a check name to (report, action). The gate row counts
+    the failing 'hold' checks. Counting is lazy; collecting the result runs
+    every check in one job.
+    """
+    parts = []
+    for name, (report, action) in reports.items():
+        if action not in GATE_ACTIONS:
+            raise ValueError(f"unknown action {action!r}")
+        parts.append(report.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(name).alias("check"), "failures", F.lit(action).alias("action")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    gate = union.agg(
+        F.count_if((F.col("action") == "hold") & (F.col("failures") > 0)).cast("bigint").alias("failures")
+    ).select(F.lit("gate").alias("check"), "failures", F.lit("hold").alias("action"))
+    return union.unionByName(gate).withColumn("passed", F.col("failures") == 0)

@@ -221,3 +221,34 @@ def assign_sequence(df: DataFrame, order_by: Sequence[str], id_col: str, group_b
     return joined.withColumn(
         id_col, (F.col("__offset") + F.col("__local") + F.lit(start - 1)).cast("int")
     ).drop("__pid", "__local", "__offset")
+
+
+def conform_schema(df: DataFrame, table: str | DeclaredTable, keep: Sequence[str] = ()) -> DataFrame:
+    """Order, convert and NULL-fill ``df`` to a declared table, given by name or declaration.
+
+    Failed conversions become NULL; :func:`cast_failures` lists them.
+    """
+    decl = DECLARED_TABLES[table] if isinstance(table, str) else table
+    return conform_table(df, decl, keep)
+
+
+def assign_surrogate_keys(df: DataFrame, natural_key: Sequence[str], id_col: str,
+                          existing: DataFrame | None = None) -> DataFrame:
+    """Distinct natural keys with integer ids, keeping ids already assigned.
+
+    New keys are numbered after the highest existing id in ascending key
+    order (NULLs first), so reruns over the same data give the same ids.
+    Returns ``id_col`` plus the key columns, existing members included.
+    """
+    keys = list(natural_key)
+    members = df.select(*[q(k) for k in keys]).distinct()
+    if existing is None:
+        return assign_sequence(members, keys, id_col).select(id_col, *keys)
+    known = existing.select(*[q(k) for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & members[f"`{k}`"].eqNullSafe(known[f"`{k}`"])
+    new = members.join(known, cond, "left_anti")
+    top = existing.agg(F.max(q(id_col)).alias("m")).first()["m"] or 0
+    numbered = assign_sequence(new, keys, id_col, start=int(top) + 1)
+    return existing.select(q(id_col), *[q(k) for k in keys]).unionByName(numbered.select(id_col, *keys))

@@ -236,3 +236,18 @@ def retype_masks_via_csv(spark: SparkSession, tables_dir: str, out_dir: str | No
     path = out_dir or fresh_folder(spark, "retype_masks_via_csv")
     return retype_via_csv(bens, path, text_columns=MASK_COLUMNS)
 
+
+
+def county_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county: plans offered in 2024, plans with a positive score, best and mean score.
+
+    Built on the factored 20-position scores; one aggregation by county, with
+    partial aggregation absorbing the hot county.
+    """
+    scored = score_program(spark, tables_dir, SSBCI).select("State", "County", "bid_id", F.col(SSBCI.score).alias("s"))
+    return scored.groupBy("State", "County").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_if(F.col("s") > 0).alias("plans_scoring"),
+        F.max("s").alias("best_score"),
+        F.avg("s").alias("mean_score"),
+    )

@@ -186,3 +186,9 @@ SELECT * FROM (
 """
 
 RETYPE_MASKS_VIA_CSV_SQL = "SELECT * FROM plan_benefits"
+
+COUNTY_SCORE_SUMMARY_SQL = f"""
+SELECT State, County, count(*) AS plans, count(*) FILTER (WHERE No_of_chronic_states_ssbci > 0) AS plans_scoring,
+       max(No_of_chronic_states_ssbci) AS best_score, avg(No_of_chronic_states_ssbci) AS mean_score
+FROM ({BENEFIT_SCORE_SSBCI_SQL}) GROUP BY State, County
+"""

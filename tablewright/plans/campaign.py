@@ -501,3 +501,44 @@ def publish_weekly_once(spark: SparkSession, tables_dir: str, out_root: str | No
     if first.status == "success" and second.status != "failed":
         raise RuntimeError("a second refresh of a published quarter was not refused")
     return published_or_empty(spark, layout, params["refresh_qtr"])
+
+
+def impressions_reconciliation(spark: SparkSession, tables_dir: str, quarters: int = 8) -> DataFrame:
+    """Per fiscal quarter: where the extract's impressions go on their way to publication.
+
+    extract = weekly + lost, where ``lost`` are impressions of rows dropped
+    for a NULL grouping column; published = weekly + repeated, where
+    ``repeated`` are impressions counted again because a campaign has
+    several hierarchy rows. ``balanced`` checks both identities. Brand-map
+    repeats would add rows too; the refresh refuses to publish those.
+    All quarters come from one scan and one grouped aggregation per stage.
+    """
+    delivery, brand_map, hierarchy = _tables(spark, tables_dir)
+    periods = [_validate(p) for p in fiscal_quarters(quarters)]
+    extracts = period_extracts(delivery, periods)
+    lookup = D.dedupe_brand_map(D.clean_brand_map(brand_map))
+    enriched = D.format_markets(D.attach_brands(D.clean_delivery(extracts), lookup))
+    imp = F.coalesce(F.col("impressions"), F.lit(0))
+    stage1 = enriched.groupBy("refresh_qtr").agg(
+        F.sum(imp).alias("extract_impressions"),
+        F.sum(F.when(D.null_count(D.WEEKLY_GROUP_COLUMNS) > 0, imp).otherwise(F.lit(0))).alias("lost_impressions"),
+    )
+    per_campaign = D.clean_hierarchy(hierarchy).groupBy(F.col("campaign_id").alias("__cid")).agg(
+        F.count(F.lit(1)).alias("__h")
+    )
+    kept = enriched.where(D.null_count(D.WEEKLY_GROUP_COLUMNS) == 0).select("refresh_qtr", "campaign_id", imp.alias("imp"))
+    stage2 = kept.join(per_campaign, F.col("campaign_id").eqNullSafe(F.col("__cid")), "left").groupBy("refresh_qtr").agg(
+        F.sum("imp").alias("weekly_impressions"),
+        F.sum(F.col("imp") * (F.coalesce(F.col("__h"), F.lit(1)) - 1)).alias("repeated_impressions"),
+    )
+    out = stage1.join(stage2, "refresh_qtr", "left").select(
+        "refresh_qtr",
+        F.col("extract_impressions").cast("bigint").alias("extract_impressions"),
+        F.coalesce(F.col("weekly_impressions"), F.lit(0)).cast("bigint").alias("weekly_impressions"),
+        F.col("lost_impressions").cast("bigint").alias("lost_impressions"),
+        F.coalesce(F.col("repeated_impressions"), F.lit(0)).cast("bigint").alias("repeated_impressions"),
+    )
+    out = out.withColumn("published_impressions", F.col("weekly_impressions") + F.col("repeated_impressions"))
+    return out.withColumn(
+        "balanced", F.col("extract_impressions") == F.col("weekly_impressions") + F.col("lost_impressions")
+    )

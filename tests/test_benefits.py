@@ -41,3 +41,7 @@ def test_scores_on_odd_tables(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     assert_same(B.benefit_score_ssbci(spark, odd), duck(odd), SQL.BENEFIT_SCORE_SSBCI_SQL)
+
+
+def test_county_score_summary(spark, sf_dir):
+    assert_same(B.county_score_summary(spark, sf_dir), duck(sf_dir), SQL.COUNTY_SCORE_SUMMARY_SQL)

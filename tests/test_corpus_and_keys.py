@@ -146,3 +146,35 @@ def test_int_parsing(spark, text, value):
 
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(parse_int(F.col("t"))).first()[0] == value
+
+
+def test_surrogate_keys_keep_existing_ids(spark):
+    from tablewright.operators.schema import assign_surrogate_keys
+
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("a",), (None,)], "name string")
+    first = assign_surrogate_keys(df.where("name IS NULL OR name <> 'c'"), ["name"], "id")
+    assert sorted(map(tuple, first.collect()), key=str) == sorted([(1, None), (2, "a"), (3, "b")], key=str)
+    second = assign_surrogate_keys(df, ["name"], "id", existing=first)
+    assert sorted(map(tuple, second.collect()), key=str) == sorted([(1, None), (2, "a"), (3, "b"), (4, "c")], key=str)
+
+
+def test_parameterized_period_query_matches_extract(spark, sf_dir):
+    from tablewright.operators.delivery import extract_period_impressions
+    from tablewright.sources.warehouse import PERIOD_EXTRACT_SQL, scan_query
+
+    import datetime as dt
+
+    delivery = read_table(spark, sf_dir, "ad_delivery")
+    got = scan_query(spark, PERIOD_EXTRACT_SQL,
+                     {"start_date": dt.date(2023, 7, 3), "end_date": dt.date(2023, 10, 1)}, {"delivery": delivery})
+    want = extract_period_impressions(delivery, "2023-07-03", "2023-10-01")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_generic_quality_gate(spark):
+    from tablewright.operators.quality import quality_gate
+
+    empty = spark.createDataFrame([], "x int")
+    two = spark.createDataFrame([(1,), (2,)], "x int")
+    rows = {r.check: r for r in quality_gate({"a": (empty, "stop"), "b": (two, "hold"), "c": (two, "report")}).collect()}
+    assert (rows["a"].passed, rows["b"].failures, rows["gate"].failures, rows["gate"].passed) == (True, 2, 1, False)

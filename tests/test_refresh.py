@@ -1,6 +1,7 @@
 """Refresh outcomes on planted defects, publish-once safety and multi-period runs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,8 +54,6 @@ def test_rerun_after_stop_completes_both_copies(spark, scratch_dir):
     # A stopped run leaves an attempt folder without its commit marker.
     stale = f"{layout.destinations[-1]}/T1/attempt-stopped"
     spark.createDataFrame([(1,)], "x int").write.parquet(stale)
-    import os
-
     os.remove(os.path.join(stale, "_SUCCESS"))
     result, layout = run(spark, scratch_dir)
     assert result.status == "success"
@@ -124,3 +123,14 @@ def test_fiscal_quarter_labels():
     q = C.fiscal_quarters(8)
     assert [x["refresh_qtr"] for x in q] == ["FY24Q1", "FY24Q2", "FY24Q3", "FY24Q4", "FY25Q1", "FY25Q2", "FY25Q3", "FY25Q4"]
     assert q[0]["end_date"] == "2023-10-01" and q[7]["end_date"] == "2025-06-29"
+
+
+def test_reconciliation_balances_and_matches_published(spark, sf_dir, scratch_dir):
+    rec = {r.refresh_qtr: r for r in C.impressions_reconciliation(spark, sf_dir).collect()}
+    assert all(r.balanced for r in rec.values())
+    delivery, brand_map, hierarchy = C._tables(spark, sf_dir)
+    layout = C.RefreshLayout(scratch_dir)
+    first = C.fiscal_quarters(1)[0]
+    assert C.run_refresh(delivery, brand_map, hierarchy, first, layout).status == "success"
+    published = C.published_or_empty(spark, layout, "FY24Q1").agg(F.sum("impressions")).first()[0]
+    assert published == rec["FY24Q1"].published_impressions
