@@ -148,8 +148,12 @@ def benefit_scores(landscape: DataFrame, benefits: DataFrame, prevalence: DataFr
     ``{p}_masks``, ``{p}_pos`` ARRAY<DOUBLE> and ``{p}_score``.
     """
     land = landscape if year is None else landscape.where(q("Year") == F.lit(year))
-    land = land.groupBy(q("State"), q("County"), q("key_segment1").alias("bid_id"), q("Year")).agg(
-        F.count(F.lit(1)).alias("n_land")
+    # Partitioning by (plan, year) serves both the count of repeated rows and
+    # the join to the plan totals, so the landscape is shuffled once.
+    land = (
+        land.repartition(q("key_segment1"), q("Year"))
+        .groupBy(q("State"), q("County"), q("key_segment1").alias("bid_id"), q("Year"))
+        .agg(F.count(F.lit(1)).alias("n_land"))
     )
     bens = benefits if year is None else benefits.where(q("Year") == F.lit(year))
     totals = plan_flag_totals(bens, programs, strict=strict)
