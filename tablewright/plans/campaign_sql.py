@@ -250,3 +250,27 @@ ORACLES = {
     "weekly_impressions_late_upsert": WEEKLY_IMPRESSIONS_LATE_UPSERT_SQL,
     "quality_gate": QUALITY_GATE_SQL,
 }
+
+_GROUP18 = [x.strip() for x in _DIMS.split(",")] + ["new_bda_brand_names"]
+_LOST = f"SELECT * FROM ({enriched_sql(*EXTRACT)}) WHERE " + " OR ".join(f"{c} IS NULL" for c in _GROUP18)
+NULL_KEY_IMPRESSIONS_LOST_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", count(*) AS rows, CAST(coalesce(sum(coalesce(impressions, 0)), 0) AS BIGINT) AS impressions "
+     f"FROM ({_LOST}) WHERE {c} IS NULL HAVING count(*) > 0" for c in _GROUP18]
+    + [f"SELECT '*', count(*), CAST(coalesce(sum(coalesce(impressions, 0)), 0) AS BIGINT) FROM ({_LOST})"]
+)
+
+
+def _profile_sql() -> str:
+    from tablewright.sources.tables import AD_DELIVERY
+
+    return " UNION ALL ".join(
+        f"SELECT '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS type, "
+        f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, count(*) AS rows FROM ad_delivery"
+        for f in AD_DELIVERY.fields
+    )
+
+
+DELIVERY_PROFILE_SQL = _profile_sql()
+
+ORACLES["null_key_impressions_lost"] = NULL_KEY_IMPRESSIONS_LOST_SQL
+ORACLES["delivery_profile"] = DELIVERY_PROFILE_SQL
