@@ -25,7 +25,12 @@ from tablewright.operators.quality import (
     report_exceptions,
     report_flagged,
 )
-from tablewright.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small, duplicate_key_rows
+from tablewright.operators.relational import (
+    BROADCAST_MAX_ROWS,
+    broadcast_if_small,
+    duplicate_key_rows,
+    left_join_splitting_hot_keys,
+)
 from tablewright.sources.tables import DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS
 
 # Agency brands end with this label; buys placed through these tools are
@@ -151,19 +156,21 @@ def lost_null_key_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFra
     return per_column.unionByName(total)
 
 
-def attach_hierarchy(weekly: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def attach_hierarchy(weekly: DataFrame, hierarchy: DataFrame, hot_campaigns: Sequence = ()) -> DataFrame:
     """Left join weekly rows to the cleaned hierarchy on campaign (NULL matches NULL).
 
-    The hierarchy grows with the number of campaigns, so the join strategy
-    is left to Spark's size estimates and adaptive execution.
+    The hierarchy grows with the number of campaigns, so it is not broadcast
+    whole. ``hot_campaigns`` (campaigns with a large share of the rows) are
+    split off and joined against a broadcast of their own few hierarchy rows.
     """
     h = hierarchy.select(q("campaign_id").alias("__cid"), *[q(c) for c in HIERARCHY_COLUMNS])
-    return weekly.join(h, q("campaign_id").eqNullSafe(F.col("__cid")), "left").drop("__cid")
+    return left_join_splitting_hot_keys(weekly, h, "campaign_id", "__cid", hot_campaigns)
 
 
-def publishable_rows(weekly: DataFrame, hierarchy: DataFrame, refresh_qtr: str, tactic: str = "DCM") -> DataFrame:
+def publishable_rows(weekly: DataFrame, hierarchy: DataFrame, refresh_qtr: str, tactic: str = "DCM",
+                     hot_campaigns: Sequence = ()) -> DataFrame:
     """The refresh's published layout: weekly rows, hierarchy, tactic and quarter."""
-    return attach_hierarchy(weekly, hierarchy).withColumns(
+    return attach_hierarchy(weekly, hierarchy, hot_campaigns).withColumns(
         {"tactic": F.lit(tactic), "refresh_qtr": F.lit(refresh_qtr)}
     )
 

@@ -267,3 +267,38 @@ def top_rank_per_group(df: DataFrame, keys: Sequence[str], score: str, k: int,
     )
     w2 = Window.partitionBy(*[q(c) for c in keys]).orderBy(q(score).desc())
     return candidates.withColumn("rank", F.rank().over(w2).cast("int")).where(F.col("rank") <= k)
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
+    """Non-NULL keys holding at least ``hot_share`` of the rows (at most 1/hot_share keys)."""
+    total = df.count()
+    threshold = max(1, int(total * hot_share))
+    counts = df.groupBy(q(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    return [r["__k"] for r in counts.where((F.col("__n") >= threshold) & F.col("__k").isNotNull())
+            .orderBy(F.col("__n").desc()).limit(int(1 / hot_share)).collect()]
+
+
+def left_join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, right_key: str, hot: Sequence,
+                                 max_right_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left join on one key (NULL matches NULL) that keeps the ``hot`` keys out of single tasks.
+
+    Rows of the hot keys are joined against a broadcast of the right rows of
+    those keys, with no shuffle of the hot left rows; the other keys take an
+    ordinary shuffle join. Without hot keys, or if their right rows exceed
+    ``max_right_rows``, it is one shuffle join, left to adaptive execution's
+    skew handling.
+    """
+    rk = f"__r_{right_key}"
+    r = right.withColumnRenamed(right_key, rk)
+    cond = q(key).eqNullSafe(F.col(f"`{rk}`"))
+    hot = list(hot)
+    if not hot:
+        return left.join(r, cond, "left").drop(rk)
+    hot_right = r.where(F.col(f"`{rk}`").isin(hot))
+    if hot_right.count() > max_right_rows:
+        return left.join(r, cond, "left").drop(rk)
+    is_hot = q(key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, "left")
+    cold_right = r.where(~F.col(f"`{rk}`").isin(hot) | F.col(f"`{rk}`").isNull())
+    cold_part = left.where(~is_hot | q(key).isNull()).join(cold_right, cond, "left")
+    return hot_part.unionByName(cold_part).drop(rk)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tablewright.operators import delivery as D
 from tablewright.operators.clean import replace_value
 from tablewright.operators.quality import check_counts
-from tablewright.operators.relational import preview, profile_columns
+from tablewright.operators.relational import hot_keys, preview, profile_columns
 from tablewright.session import fresh_folder, shared_root
 from tablewright.sources.csv import scan_csv, sink_csv
 from tablewright.sources.publish import is_published, publish_once, read_published
@@ -365,6 +365,7 @@ def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFram
     brand_lookup = D.dedupe_brand_map(cmap)
     counts = gate_counts(extracts, cmap)
     joins: dict[str, tuple[int, int, int]] | None = None
+    hot: list | None = None
     clean_hierarchy = D.clean_hierarchy(hierarchy)
     results = []
     for start, end, qtr in periods:
@@ -418,8 +419,11 @@ def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFram
         if is_published(spark, layout.destinations, qtr):
             results.append(RefreshResult("failed", f"output for {qtr} already exists", qtr, reports=reports))
             continue
+        if hot is None:
+            # Campaigns with a large share of the extract, found once from the checkpoint.
+            hot = hot_keys(extracts, "campaign_id")
         weekly = D.weekly_brand_impressions(clean, brand_lookup)
-        published = D.publishable_rows(weekly, clean_hierarchy, qtr)
+        published = D.publishable_rows(weekly, clean_hierarchy, qtr, hot_campaigns=hot)
         outcome = publish_once(published.select(*PUBLISHED_SCHEMA.fieldNames()), layout.destinations, qtr)
         if not outcome.published:
             results.append(RefreshResult("failed", outcome.reason, qtr, reports=reports))

@@ -311,14 +311,20 @@ def load_enrollment_batches(raw: DataFrame, table_root: str, stop_after: int | N
     spark = raw.sparkSession
     labels = [r[0] for r in raw.select("Load_Batch").distinct().orderBy(F.col("Load_Batch").asc_nulls_first()).collect()]
     done = set(loaded_batches(spark, table_root))
+    pending = [label for label in labels if _batch_token(label) not in done]
+    if not pending:
+        return []
+    # Stage the extract once, partitioned by batch, so that each batch reads
+    # only its own partition instead of scanning the whole extract again.
+    staged_path = fresh_folder(spark, "enrollment_staging")
+    raw.repartition("Load_Batch").write.mode("errorifexists").partitionBy("Load_Batch").parquet(staged_path)
+    staged = spark.read.schema(raw.schema).parquet(staged_path)
     loaded: list[str] = []
-    for label in labels:
+    for label in pending:
         token = _batch_token(label)
-        if token in done:
-            continue
         if stop_after is not None and len(loaded) >= stop_after:
             break
-        rows = raw.where(q("Load_Batch").isNull() if label is None else q("Load_Batch") == F.lit(label))
+        rows = staged.where(q("Load_Batch").isNull() if label is None else q("Load_Batch") == F.lit(label))
         typed = rows.select(
             *conformed_columns(rows, ENROLLMENT_TRENDS),
             q("Load_Batch"),

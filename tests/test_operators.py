@@ -144,3 +144,16 @@ def test_row_functions(spark):
     assert df.select(normalize_label(F.col("dma"))).first()[0] == "A-B- C"
     assert df.select(P.weighted_value(F.lit(1), F.lit("0.5"))).first()[0] == 0.5
     assert df.select(P.row_sum([F.lit(1), F.lit(None), F.lit(2.5)])).first()[0] == 3.5
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from tablewright.operators.relational import hot_keys, left_join_splitting_hot_keys
+
+    # One key holds most rows; NULL keys on both sides must still match.
+    left = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (None, 1), (3, 2)], "k long, x int")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "rk long, y string")
+    hot = hot_keys(left, "k", hot_share=0.5)
+    assert hot == [1]
+    got = left_join_splitting_hot_keys(left, right, "k", "rk", hot)
+    want = left.join(right, left.k.eqNullSafe(right.rk), "left").drop("rk")
+    assert bag(got) == bag(want)
