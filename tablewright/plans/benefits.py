@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.masks import VALID_MASK_PATTERN, mask_flags
-from tablewright.operators.benefits import PROGRAMS, SSBCI, UF, VBID, Program, benefit_scores, county_weights
+from tablewright.operators.benefits import SSBCI, UF, VBID, Program, benefit_scores, county_weights
 from tablewright.operators.benefits import plan_flag_totals as _plan_flag_totals
 from tablewright.operators.benefits import prevalence_long as _prevalence_long
 from tablewright.operators.benefits import program_table

@@ -197,7 +197,7 @@ _LATE_CUT = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
 WEEKLY_IMPRESSIONS_LATE_UPSERT_SQL = f"""
 WITH base AS (
   SELECT {_DIMS}, sum(impressions) AS impressions FROM ad_delivery
-  WHERE loaded_at < {_LATE_CUT} AND bda_start_week >= DATE '2023-07-03' AND bda_end_week <= DATE '2025-06-29'
+  WHERE (loaded_at < {_LATE_CUT} OR loaded_at IS NULL) AND bda_start_week >= DATE '2023-07-03' AND bda_end_week <= DATE '2025-06-29'
     AND brand LIKE '%OMD' AND buy NOT LIKE '%BidManager%' AND buy NOT LIKE '%DART%' GROUP BY ALL
 ), late AS (
   SELECT {_DIMS}, sum(impressions) AS impressions FROM ad_delivery

@@ -140,9 +140,14 @@ def apply_late_batch(batch: DataFrame, table_root: str, batch_id: str,
 
 
 def late_rows_extract(delivery: DataFrame, cutoff: str, after: bool, span: tuple[str, str] = WHOLE_SPAN) -> DataFrame:
-    """The span's extract over rows loaded before (or from) ``cutoff``, an ISO instant."""
+    """The span's extract over rows loaded before (or from) ``cutoff``, an ISO instant.
+
+    A row without a load time is not known to be late, so it belongs to the
+    rows before the cutoff; no row falls in neither part.
+    """
     t = F.lit(cutoff).cast("timestamp")
-    rows = delivery.where(F.col("loaded_at") >= t) if after else delivery.where(F.col("loaded_at") < t)
+    loaded = F.col("loaded_at")
+    rows = delivery.where(loaded >= t) if after else delivery.where((loaded < t) | loaded.isNull())
     return _partial_sums(delivery_period_rows(rows, *span))
 
 

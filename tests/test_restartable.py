@@ -10,15 +10,18 @@ from tablewright.plans import enrollment as E
 from tablewright.sources.tables import read_table
 from tablewright.streaming import weekly as W
 
+
 def rows(df):
     return Counter(tuple(r) for r in df.collect())
 
+
 def split_delivery(spark, sf_dir, landing, parts=4):
     """Write the delivery table as several files, as they would land one by one."""
     staged = os.path.join(landing, "_staged")
     read_table(spark, sf_dir, "ad_delivery").repartition(parts).write.parquet(staged)
     return sorted(glob.glob(os.path.join(staged, "part-*.parquet")))
 
+
 def test_stream_restarts_without_loss_or_double_count(spark, small_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
@@ -39,6 +42,7 @@ def test_stream_restarts_without_loss_or_double_count(spark, small_dir, scratch_
     expected = extract_period_impressions(read_table(spark, small_dir, "ad_delivery"), *W.WHOLE_SPAN)
     assert rows(W.read_weekly_stream(spark, result)) == rows(expected)
 
+
 def test_late_batch_applied_twice_changes_nothing(spark, small_dir, scratch_dir):
     delivery = read_table(spark, small_dir, "ad_delivery")
     cut = "2024-07-01T00:00:00Z"
@@ -52,6 +56,7 @@ def test_late_batch_applied_twice_changes_nothing(spark, small_dir, scratch_dir)
     whole = extract_period_impressions(delivery, *W.WHOLE_SPAN)
     assert rows(merged.drop("revised")) == rows(whole)
 
+
 def test_batch_load_resumes_after_stop(spark, small_dir, scratch_dir):
     raw = read_table(spark, small_dir, "enrollment_trends")
     first = E.load_enrollment_batches(raw, scratch_dir, stop_after=3)
@@ -65,3 +70,13 @@ def test_batch_load_resumes_after_stop(spark, small_dir, scratch_dir):
     quarantined = E.read_quarantine(spark, scratch_dir).drop("Load_Batch")
     assert rows(quarantined) == rows(E.enrollment_failures(raw))
 
+
+
+def test_late_upsert_keeps_rows_without_load_time(spark, data_root, scratch_dir):
+    odd = os.path.join(data_root, "odd")
+    delivery = read_table(spark, odd, "ad_delivery")
+    cut = "2024-07-01T00:00:00Z"
+    W.publish_base_table(W.late_rows_extract(delivery, cut, after=False), scratch_dir)
+    W.apply_late_batch(W.late_rows_extract(delivery, cut, after=True), scratch_dir, "late")
+    merged = W.read_table_version(spark, scratch_dir).drop("revised")
+    assert rows(merged) == rows(extract_period_impressions(delivery, *W.WHOLE_SPAN))
