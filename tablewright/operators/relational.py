@@ -269,9 +269,12 @@ def top_rank_per_group(df: DataFrame, keys: Sequence[str], score: str, k: int,
     return candidates.withColumn("rank", F.rank().over(w2).cast("int")).where(F.col("rank") <= k)
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Non-NULL keys holding at least ``hot_share`` of the rows (at most 1/hot_share keys)."""
-    total = df.count()
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, total: int | None = None) -> list:
+    """Non-NULL keys holding at least ``hot_share`` of the rows (at most 1/hot_share keys).
+
+    ``total`` is the row count of ``df`` when already known.
+    """
+    total = df.count() if total is None else total
     threshold = max(1, int(total * hot_share))
     counts = df.groupBy(q(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
     return [r["__k"] for r in counts.where((F.col("__n") >= threshold) & F.col("__k").isNotNull())

@@ -421,7 +421,7 @@ def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFram
             continue
         if hot is None:
             # Campaigns with a large share of the extract, found once from the checkpoint.
-            hot = hot_keys(extracts, "campaign_id")
+            hot = hot_keys(extracts, "campaign_id", total=sum(v for (_, c), v in counts.items() if c == "extract"))
         weekly = D.weekly_brand_impressions(clean, brand_lookup)
         published = D.publishable_rows(weekly, clean_hierarchy, qtr, hot_campaigns=hot)
         outcome = publish_once(published.select(*PUBLISHED_SCHEMA.fieldNames()), layout.destinations, qtr)
