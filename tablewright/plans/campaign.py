@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tablewright.operators import delivery as D
 from tablewright.operators.clean import replace_value
 from tablewright.operators.quality import check_counts
+from tablewright.operators.quality import quality_gate as check_gate
 from tablewright.operators.relational import hot_keys, preview, profile_columns
 from tablewright.session import fresh_folder, shared_root
 from tablewright.sources.csv import scan_csv, sink_csv
@@ -145,39 +146,30 @@ def hierarchy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, tables_dir: str, start: str = CHECK_PERIOD[0],
                  end: str = CHECK_PERIOD[1]) -> DataFrame:
-    """Every refresh check for one period in one report: failures, action, pass."""
+    """Every refresh check for one period in one report: failures, action, pass.
+
+    Each check contributes one row per failure (the empty-extract check one
+    row when the extract is empty; the unmapped check one per distinct code).
+    """
     delivery, brand_map, _ = _tables(spark, tables_dir)
     extract = D.extract_period_impressions(delivery, start, end)
     clean = D.clean_delivery(extract)
     cmap = D.clean_brand_map(brand_map)
-    rows = [
-        ("not_empty", _not_empty_failures(extract), "stop"),
-        ("duplicate_brand_code", _count(D.duplicate_brand_code_report(cmap)), "stop"),
-        ("null_product_code", _count(clean.where(F.col("product_code").isNull())), "hold"),
-        ("campaign_multiple_buys", _count(D.campaign_buy_counts(extract)), "hold"),
-        ("buy_multiple_campaigns", _count(D.buy_campaign_counts(extract)), "hold"),
-        ("unmapped_product_code",
-         D.unmapped_product_code_report(clean, cmap).agg(F.count_distinct("product_code").alias("n")), "report"),
-    ]
-    parts = [df.select(F.lit(name).alias("check"), F.col("n").cast("bigint").alias("failures"),
-                       F.lit(action).alias("action")) for name, df, action in rows]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    gate = union.agg(
-        F.count_if((F.col("action") == "hold") & (F.col("failures") > 0)).cast("bigint").alias("failures")
-    ).select(F.lit("gate").alias("check"), "failures", F.lit("hold").alias("action"))
-    return union.unionByName(gate).withColumn("passed", F.col("failures") == 0)
+    empty = _count(extract).where(F.col("n") == 0)
+    return check_gate({
+        "not_empty": (empty, "stop"),
+        "duplicate_brand_code": (D.duplicate_brand_code_report(cmap), "stop"),
+        "null_product_code": (clean.where(F.col("product_code").isNull()), "hold"),
+        "campaign_multiple_buys": (D.campaign_buy_counts(extract), "hold"),
+        "buy_multiple_campaigns": (D.buy_campaign_counts(extract), "hold"),
+        "unmapped_product_code": (D.unmapped_product_code_report(clean, cmap).select("product_code").distinct(), "report"),
+    })
 
 
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def _not_empty_failures(df: DataFrame) -> DataFrame:
-    return _count(df).select(F.when(F.col("n") == 0, 1).otherwise(0).alias("n"))
-
-
 def delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, NULL count and row count of every delivery column."""
     return profile_columns(read_table(spark, tables_dir, "ad_delivery"))
