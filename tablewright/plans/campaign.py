@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -538,3 +538,28 @@ def impressions_reconciliation(spark: SparkSession, tables_dir: str, quarters: i
     return out.withColumn(
         "balanced", F.col("extract_impressions") == F.col("weekly_impressions") + F.col("lost_impressions")
     )
+
+
+WHOLE_SPAN = ("2023-07-03", "2025-06-29")
+
+
+def brand_weekly_trend(spark: SparkSession, tables_dir: str, start: str = WHOLE_SPAN[0],
+                       end: str = WHOLE_SPAN[1]) -> DataFrame:
+    """Weekly impressions per mapped brand with the change against the brand's previous week.
+
+    Impressions are the cleaned, branded weekly impressions of the span
+    summed by (brand, week). The window runs per brand over at most one row
+    per week, so even a brand with a third of all rows is a short series.
+    ``previous_week`` is the brand's latest earlier week with impressions.
+    """
+    clean = _clean(spark, tables_dir, (start, end))
+    weekly = D.weekly_brand_impressions(clean, D.dedupe_brand_map(_clean_map(spark, tables_dir)))
+    per_week = weekly.groupBy(D.BRAND_COLUMN, "bda_start_week").agg(F.sum("impressions").alias("impressions"))
+    w = Window.partitionBy(D.BRAND_COLUMN).orderBy("bda_start_week")
+    return per_week.select(
+        D.BRAND_COLUMN,
+        "bda_start_week",
+        "impressions",
+        F.lag("bda_start_week").over(w).alias("previous_week"),
+        F.lag("impressions").over(w).alias("previous_impressions"),
+    ).withColumn("change", F.col("impressions") - F.col("previous_impressions"))

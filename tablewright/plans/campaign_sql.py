@@ -274,3 +274,16 @@ DELIVERY_PROFILE_SQL = _profile_sql()
 
 ORACLES["null_key_impressions_lost"] = NULL_KEY_IMPRESSIONS_LOST_SQL
 ORACLES["delivery_profile"] = DELIVERY_PROFILE_SQL
+
+BRAND_WEEKLY_TREND_SQL = f"""
+WITH w AS (
+  SELECT new_bda_brand_names, bda_start_week, CAST(sum(impressions) AS BIGINT) AS impressions
+  FROM ({weekly_sql("2023-07-03", "2025-06-29")}) GROUP BY ALL
+)
+SELECT new_bda_brand_names, bda_start_week, impressions,
+       lag(bda_start_week) OVER (PARTITION BY new_bda_brand_names ORDER BY bda_start_week) AS previous_week,
+       lag(impressions) OVER (PARTITION BY new_bda_brand_names ORDER BY bda_start_week) AS previous_impressions,
+       impressions - lag(impressions) OVER (PARTITION BY new_bda_brand_names ORDER BY bda_start_week) AS change
+FROM w
+"""
+ORACLES["brand_weekly_trend"] = BRAND_WEEKLY_TREND_SQL

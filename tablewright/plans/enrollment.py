@@ -3,7 +3,7 @@ constraint violations, load batch by batch, and predict the trend label."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import q
@@ -367,3 +367,22 @@ def enrollment_batch_load(spark: SparkSession, tables_dir: str, table_root: str
     root = table_root or fresh_folder(spark, "enrollment_batch_load")
     load_enrollment_batches(_raw(spark, tables_dir), root)
     return read_loaded_table(spark, root)
+
+
+def enrollment_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan, county and month: enrollments against the plan-county's previous month.
+
+    Months are first summed per (plan, county, month), so each window
+    partition holds at most one row per month. ``previous_month`` is the
+    latest earlier month present; ``change`` is NULL when either side is.
+    Month text sorts as time ('YYYY-MM').
+    """
+    conformed = conform_enrollment(_raw(spark, tables_dir))
+    monthly = conformed.groupBy("Key_Cp_Id", "County", "Month").agg(F.sum("enrollments").alias("enrollments"))
+    # A row without a month neither has nor is anyone's previous month.
+    w = Window.partitionBy("Key_Cp_Id", "County", F.col("Month").isNull()).orderBy("Month")
+    return monthly.select(
+        "Key_Cp_Id", "County", "Month", "enrollments",
+        F.lag("Month").over(w).alias("previous_month"),
+        F.lag("enrollments").over(w).alias("previous_enrollments"),
+    ).withColumn("change", F.col("enrollments") - F.col("previous_enrollments"))

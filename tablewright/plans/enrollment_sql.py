@@ -108,3 +108,15 @@ ORACLES = {
     "enrollment_constraint_report": ENROLLMENT_CONSTRAINT_REPORT_SQL,
     "enrollment_batch_load": ENROLLMENT_CONFORM_SQL.replace(" FROM enrollment_trends", ", Load_Batch FROM enrollment_trends"),
 }
+
+ENROLLMENT_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (
+  SELECT Key_Cp_Id, County, Month, sum(enrollments) AS enrollments FROM ({ENROLLMENT_CONFORM_SQL}) GROUP BY ALL
+)
+SELECT Key_Cp_Id, County, Month, enrollments,
+       lag(Month) OVER (PARTITION BY Key_Cp_Id, County, Month IS NULL ORDER BY Month) AS previous_month,
+       lag(enrollments) OVER (PARTITION BY Key_Cp_Id, County, Month IS NULL ORDER BY Month) AS previous_enrollments,
+       enrollments - lag(enrollments) OVER (PARTITION BY Key_Cp_Id, County, Month IS NULL ORDER BY Month) AS change
+FROM m
+"""
+ORACLES["enrollment_month_over_month"] = ENROLLMENT_MONTH_OVER_MONTH_SQL
