@@ -7,7 +7,7 @@ session's shared checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +251,21 @@ def county_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("s").alias("best_score"),
         F.avg("s").alias("mean_score"),
     )
+
+
+def plan_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan, county and landscape year: the 20-position score and its change since the previous year.
+
+    Built on the all-years scores; the window runs per (State, County, plan)
+    over at most one row per year. ``previous_year`` is the latest earlier
+    landscape year in which the plan was offered in the county.
+    """
+    scored = score_program(spark, tables_dir, SSBCI, year=None).select(
+        "State", "County", "bid_id", "Year", F.col(SSBCI.score).alias("score")
+    )
+    w = Window.partitionBy("State", "County", "bid_id").orderBy("Year")
+    return scored.select(
+        "State", "County", "bid_id", "Year", "score",
+        F.lag("Year").over(w).alias("previous_year"),
+        F.lag("score").over(w).alias("previous_score"),
+    ).withColumn("change", F.col("score") - F.col("previous_score"))

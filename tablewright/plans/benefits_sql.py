@@ -192,3 +192,11 @@ SELECT State, County, count(*) AS plans, count(*) FILTER (WHERE No_of_chronic_st
        max(No_of_chronic_states_ssbci) AS best_score, avg(No_of_chronic_states_ssbci) AS mean_score
 FROM ({BENEFIT_SCORE_SSBCI_SQL}) GROUP BY State, County
 """
+
+PLAN_SCORE_CHANGES_SQL = f"""
+SELECT State, County, bid_id, Year, No_of_chronic_states_ssbci AS score,
+       lag(Year) OVER (PARTITION BY State, County, bid_id ORDER BY Year) AS previous_year,
+       lag(No_of_chronic_states_ssbci) OVER (PARTITION BY State, County, bid_id ORDER BY Year) AS previous_score,
+       No_of_chronic_states_ssbci - lag(No_of_chronic_states_ssbci) OVER (PARTITION BY State, County, bid_id ORDER BY Year) AS change
+FROM ({BENEFIT_SCORE_MULTI_YEAR_SQL})
+"""

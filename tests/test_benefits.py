@@ -45,3 +45,7 @@ def test_scores_on_odd_tables(spark, data_root):
 
 def test_county_score_summary(spark, sf_dir):
     assert_same(B.county_score_summary(spark, sf_dir), duck(sf_dir), SQL.COUNTY_SCORE_SUMMARY_SQL)
+
+
+def test_plan_score_changes(spark, sf_dir):
+    assert_same(B.plan_score_changes(spark, sf_dir), duck(sf_dir), SQL.PLAN_SCORE_CHANGES_SQL)
