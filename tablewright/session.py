@@ -77,24 +77,6 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def list_files_recursive(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """Every regular file under ``root`` as (path relative to root, size).
-
-    Hidden names (leading ``.`` or ``_``) are included, unlike Spark's file
-    sources, which skip them.
-    """
-    fs, hroot = _fs_and_path(spark, root)
-    qualified_root = fs.makeQualified(hroot).toString().rstrip("/")
-    found = []
-    it = fs.listFiles(hroot, True)
-    while it.hasNext():
-        status = it.next()
-        full = status.getPath().toString()
-        rel = full[len(qualified_root) + 1 :] if full.startswith(qualified_root) else full
-        found.append((rel, int(status.getLen())))
-    return found
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme included)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -2,10 +2,11 @@
 
 Spark's file sources skip names starting with '.' or '_' (``.env``,
 ``__init__.py``) and empty files, which a source tree is full of. The
-reader therefore lists the tree itself through Hadoop's FileSystem, then
-reads the files on the executors with ``pyarrow.fs`` inside
-``mapInArrow``; each task handles its own slice of paths, so contents
-never pass through the driver.
+reader therefore lists and reads the tree itself with ``pyarrow.fs``
+inside ``mapInArrow``: the driver lists only the root's own entries, tasks
+list the top-level folders recursively, and the found paths are spread
+over tasks again for reading. Neither paths below the top level nor
+contents pass through the driver.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.session import list_files_recursive, qualified
+from tablewright.session import qualified
 
 CORPUS_SCHEMA = "path string, content string"
 
@@ -49,26 +49,52 @@ def _read_batches(root_uri: str):
     return read
 
 
-def scan_file_corpus(spark: SparkSession, root: str, files_per_task: int = 256) -> DataFrame:
+def _list_batches(root_uri: str):
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root_uri)
+        base = base.rstrip("/")
+        for batch in batches:
+            found = []
+            for entry, is_dir in zip(batch.column("entry").to_pylist(), batch.column("is_dir").to_pylist()):
+                if not is_dir:
+                    found.append(entry)
+                    continue
+                selector = fs.FileSelector(f"{base}/{entry}", recursive=True)
+                for info in filesystem.get_file_info(selector):
+                    if info.type == fs.FileType.File:
+                        found.append(info.path[len(base) + 1:])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["path"])
+
+    return list_entries
+
+
+def _top_level(root_uri: str) -> list[tuple[str, bool]]:
+    from pyarrow import fs
+
+    filesystem, base = fs.FileSystem.from_uri(root_uri)
+    base = base.rstrip("/")
+    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+    return [(i.path[len(base) + 1:], i.type == fs.FileType.Directory) for i in infos
+            if i.type in (fs.FileType.File, fs.FileType.Directory)]
+
+
+def scan_file_corpus(spark: SparkSession, root: str, read_tasks: int | None = None) -> DataFrame:
     """Every regular file under ``root``: path relative to root ('/'-separated) and UTF-8 text.
 
     Hidden names and empty files are included. A file that is not valid
     UTF-8 reads as NULL content.
     """
-    listing = list_files_recursive(spark, root)
     root_uri = qualified(spark, root)
-    if not listing:
+    entries = _top_level(root_uri)
+    if not entries:
         return spark.createDataFrame([], CORPUS_SCHEMA)
-    paths = spark.createDataFrame([(p, n) for p, n in listing], "path string, size long")
-    tasks = max(1, -(-len(listing) // files_per_task))
-    empty = paths.where(F.col("size") == 0).select("path", F.lit("").alias("content"))
-    filled = (
-        paths.where(F.col("size") > 0)
-        .select("path")
-        .repartition(tasks, "path")
-        .mapInArrow(_read_batches(root_uri), CORPUS_SCHEMA)
-    )
-    return filled.unionByName(empty)
+    tasks = read_tasks or spark.sparkContext.defaultParallelism
+    top = spark.createDataFrame(entries, "entry string, is_dir boolean")
+    paths = top.repartition(min(len(entries), tasks)).mapInArrow(_list_batches(root_uri), "path string")
+    return paths.repartition(tasks, "path").mapInArrow(_read_batches(root_uri), CORPUS_SCHEMA)
 
 
 def _write_batches(root_uri: str):

@@ -71,7 +71,6 @@ def test_batch_load_resumes_after_stop(spark, small_dir, scratch_dir):
     assert rows(quarantined) == rows(E.enrollment_failures(raw))
 
 
-
 def test_late_upsert_keeps_rows_without_load_time(spark, data_root, scratch_dir):
     odd = os.path.join(data_root, "odd")
     delivery = read_table(spark, odd, "ad_delivery")
