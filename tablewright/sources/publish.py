@@ -56,9 +56,9 @@ def publish_once(df: DataFrame, destinations: Sequence[str], label: str, fmt: st
     so all copies hold the same rows and the plan runs once.
     """
     spark = df.sparkSession
-    if is_published(spark, destinations, label):
-        return PublishOutcome(False, f"output for {label} already exists")
     existing = [completed_copy(spark, d, label) for d in destinations]
+    if existing[-1] is not None:
+        return PublishOutcome(False, f"output for {label} already exists")
     copies: list[str] = []
     for dest, done in zip(destinations, existing):
         if done is not None:
