@@ -287,3 +287,37 @@ SELECT new_bda_brand_names, bda_start_week, impressions,
 FROM w
 """
 ORACLES["brand_weekly_trend"] = BRAND_WEEKLY_TREND_SQL
+
+
+def _status_sql(lo: str, hi: str, qtr: str) -> str:
+    dup = (f"SELECT donovon_code FROM (SELECT donovon_code, count(*) OVER (PARTITION BY donovon_code) AS n "
+           f"FROM ({CLEAN_BRAND_MAP_SQL})) WHERE n > 1")
+    one_many = f"SELECT campaign_id FROM ({extract_sql(lo, hi)}) GROUP BY campaign_id HAVING count(DISTINCT buy) > 1"
+    many_one = f"SELECT buy FROM ({extract_sql(lo, hi)}) GROUP BY buy HAVING count(DISTINCT campaign_id) > 1"
+    status = f"""CASE
+      WHEN (SELECT count(*) FROM ({extract_sql(lo, hi)})) = 0 THEN 'failed'
+      WHEN EXISTS ({dup}) THEN 'failed'
+      WHEN EXISTS (SELECT 1 FROM ({clean_sql(lo, hi)}) WHERE product_code IS NULL)
+           OR EXISTS ({one_many}) OR EXISTS ({many_one}) THEN 'pending'
+      WHEN (SELECT count(*) FROM ({clean_sql(lo, hi)})) <> (SELECT count(*) FROM ({enriched_sql(lo, hi)}))
+           OR EXISTS (SELECT 1 FROM ({enriched_sql(lo, hi)}) WHERE new_bda_brand_names IS NULL) THEN 'failed'
+      ELSE 'success' END"""
+    return f"""
+SELECT '{qtr}' AS refresh_qtr, DATE '{lo}' AS start_date, DATE '{hi}' AS end_date, s AS status,
+       CASE WHEN s = 'success' THEN (SELECT count(*) FROM ({published_sql(lo, hi, qtr)})) ELSE 0 END AS published_rows
+FROM (SELECT {status} AS s)
+"""
+
+
+def _quarters():
+    import datetime as dt
+
+    first = dt.date(2023, 7, 3)
+    for k in range(8):
+        start = first + dt.timedelta(days=91 * k)
+        yield start.isoformat(), (start + dt.timedelta(days=90)).isoformat(), f"FY{24 + k // 4}Q{k % 4 + 1}"
+
+
+# Each fiscal quarter's outcome decided straight from the gate rules.
+CAMPAIGN_REFRESH_ALL_QUARTERS_SQL = " UNION ALL ".join(_status_sql(lo, hi, q) for lo, hi, q in _quarters())
+ORACLES["campaign_refresh_all_quarters"] = CAMPAIGN_REFRESH_ALL_QUARTERS_SQL
