@@ -25,13 +25,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = F.lit(True)
-    for lk, rk in pairs:
-        cond = cond & left[f"`{lk}`"].eqNullSafe(right[f"`{rk}`"])
-    return cond
-
-
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on a composite key where NULL matches NULL; keys appear once."""
     r = right.select(*[q(k).alias(f"__r_{k}") for k in keys], *[q(c) for c in right.columns if c not in keys])
