@@ -563,3 +563,29 @@ def brand_weekly_trend(spark: SparkSession, tables_dir: str, start: str = WHOLE_
         F.lag("bda_start_week").over(w).alias("previous_week"),
         F.lag("impressions").over(w).alias("previous_impressions"),
     ).withColumn("change", F.col("impressions") - F.col("previous_impressions"))
+
+
+def refresh_report_summary(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                           quarters: int = 8) -> DataFrame:
+    """Per fiscal quarter and failing check: the rows of the report the refresh wrote.
+
+    Runs every quarter's refresh into a fresh location, reads each written
+    report back from its folder and counts all of them in one aggregation.
+    Quarters that wrote no report have no rows.
+    """
+    layout = RefreshLayout(out_root or fresh_folder(spark, "refresh_report_summary"))
+    delivery, brand_map, hierarchy = _tables(spark, tables_dir)
+    results = run_refreshes(delivery, brand_map, hierarchy, fiscal_quarters(quarters), layout)
+    parts = [
+        spark.read.options(header="true").csv(path).select(
+            F.lit(r.refresh_qtr).alias("refresh_qtr"), F.lit(r.status).alias("status"), F.lit(check).alias("check")
+        )
+        for r in results
+        for check, path in sorted(r.reports.items())
+    ]
+    if not parts:
+        return spark.createDataFrame([], "refresh_qtr string, status string, check string, rows bigint")
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("refresh_qtr", "status", "check").agg(F.count(F.lit(1)).alias("rows"))

@@ -134,3 +134,13 @@ def test_reconciliation_balances_and_matches_published(spark, sf_dir, scratch_di
     assert C.run_refresh(delivery, brand_map, hierarchy, first, layout).status == "success"
     published = C.published_or_empty(spark, layout, "FY24Q1").agg(F.sum("impressions")).first()[0]
     assert published == rec["FY24Q1"].published_impressions
+
+
+def test_report_summary_matches_stand_alone_reports(spark, sf_dir):
+    summary = {(r.refresh_qtr, r.check): r.rows for r in C.refresh_report_summary(spark, sf_dir).collect()}
+    # FY24Q3 is the stand-alone reports' period (2024-01-01 to 2024-03-31).
+    for check, job in (("null_product_code", C.null_product_code_report),
+                       ("multiple_buy", C.multiple_buy_report),
+                       ("unmapped_product_code", C.unmapped_product_code_report)):
+        assert summary.get(("FY24Q3", check), 0) == job(spark, sf_dir).count()
+    assert summary.get(("FY24Q1", "hierarchy_exceptions"), 0) == C.hierarchy_exceptions_report(spark, sf_dir).count()
