@@ -6,9 +6,9 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewright.llm import exact_duplicates, quality_rules
+from tablewright.llm import bpe, exact_duplicates, packing, quality_rules
 from tablewright.sources.tables import table_path
 
 
@@ -30,3 +30,19 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the same text but for the case of A-Z; the newest id of each group stays."""
     return exact_duplicates.find_exact_duplicates(_table(spark, tables_dir, "documents"), keep="largest")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), capacity=1024, end_id=2)
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encoded = bpe.encode_documents(_table(spark, tables_dir, "documents")).withColumns({
+        "n_tokens": (F.octet_length("token_ids") / 4).cast("bigint"),
+        "ids_sha256": F.sha2("token_ids", 256),
+    })
+    return bpe.decode_documents(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
