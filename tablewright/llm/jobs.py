@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewright.llm import bpe, exact_duplicates, packing, quality_rules
+from tablewright.llm import bpe, exact_duplicates, near_duplicates, packing, quality_rules
 from tablewright.sources.tables import table_path
 
 
@@ -46,3 +46,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode_documents(encoded).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share 85% of their three-word shingles, over chains of such documents."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=85)
