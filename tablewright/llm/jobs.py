@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewright.llm import bpe, exact_duplicates, near_duplicates, packing, quality_rules
+from tablewright.llm import bpe, exact_duplicates, line_duplicates, near_duplicates, packing, quality_rules
 from tablewright.sources.tables import table_path
 
 
@@ -51,3 +51,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share 85% of their three-word shingles, over chains of such documents."""
     return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with lines that occur earlier in the corpus, alike or nearly so, and which lines those are."""
+    lines = line_duplicates.find_duplicate_lines(_table(spark, tables_dir, "documents"))
+    return line_duplicates.per_document(lines).select(
+        F.col("doc.id").alias("doc_id"), F.size("dropped_lines").alias("n_dropped"), "dropped_lines"
+    )
