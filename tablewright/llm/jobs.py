@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewright.llm import bpe, exact_duplicates, line_duplicates, near_duplicates, packing, quality_rules
+from tablewright.llm import (
+    bpe, conversations, exact_duplicates, language_model, license_scan, line_duplicates, near_duplicates, packing,
+    page_text, quality_rules,
+)
 from tablewright.sources.tables import table_path
 
 
@@ -59,3 +62,23 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_duplicates.per_document(lines).select(
         F.col("doc.id").alias("doc_id"), F.size("dropped_lines").alias("n_dropped"), "dropped_lines"
     )
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged conversation that is no snapshot of a longer one, as one training text."""
+    return conversations.render_conversations(_table(spark, tables_dir, "conversations"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices inside documents, with the wording in which they differ from the standard one."""
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model learned from nine tenths of them."""
+    return language_model.score_documents(_table(spark, tables_dir, "documents"), group_col="lang")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other surroundings."""
+    return page_text.extract_pages(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
