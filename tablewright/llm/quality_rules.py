@@ -141,4 +141,5 @@ def filter_documents(docs: DataFrame, policy: Policy = PROSE_POLICY, id_col: str
     """
     tagged = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     ledger = build_ledger(tagged.select("row", F.col("row")[text_col].alias("body")), "row", "body")
-    return ledger.where(passes(policy)).select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    # A plain filter would be pushed below the measurements and repeat them for every rule.
+    return ledger.select(F.inline(F.when(passes(policy), F.array("row"))))
