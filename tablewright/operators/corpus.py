@@ -72,11 +72,12 @@ def header_stamp(content: Column, style: Column, notice: str) -> tuple[Column, C
     """(new content, status) of a text file with the given comment style.
 
     The header goes first, above any shebang or byte-order mark; the rest is
-    kept byte for byte. A style with no header form is an error.
+    kept byte for byte. A style with no header form is an error, and so is
+    NULL content, which a file that is no valid UTF-8 has.
     """
     header = header_for(style, notice)
     status = (
-        F.when(header.isNull(), F.lit("error"))
+        F.when(content.isNull() | header.isNull(), F.lit("error"))
         .when(F.startswith(content, header), F.lit("unchanged"))
         .otherwise(F.lit("stamped"))
     )

@@ -186,18 +186,18 @@ def delivery_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
     return preview(delivery, n, list(AD_DELIVERY.fieldNames()))
 
 
-def approx_buys_per_campaign(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_buys_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct buys per campaign with a mergeable sketch.
 
-    HyperLogLog++ sketches merge map-side, so a campaign holding a large
-    share of rows never gathers its buys into one task. Small counts are
-    exact, as the sketch's sparse form counts them directly.
+    Sketches of 2^14 registers merge map-side, so a campaign holding a large
+    share of rows never gathers its buys into one task. Counts far below the
+    number of registers are practically exact.
     """
     delivery = read_table(spark, tables_dir, "ad_delivery")
     return (
         delivery.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id")
-        .agg(F.approx_count_distinct("buy", rsd).cast("double").alias("approx_buys"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("buy", 14)).cast("double").alias("approx_buys"))
     )
 
 

@@ -12,11 +12,11 @@ from tablewright.streaming import weekly as W
 LATE_CUTOFF = "2024-07-01T00:00:00Z"
 
 
-def weekly_impressions_stream(spark: SparkSession, tables_dir: str, result_root: str | None = None,
-                              file_glob: str = "ad_delivery*.parquet") -> DataFrame:
-    """Stream the delivery files of ``tables_dir`` into the weekly table and return it."""
+def weekly_impressions_stream(spark: SparkSession, tables_dir: str, result_root: str | None = None) -> DataFrame:
+    """Stream the delivery table, a file or a folder of files, into the weekly table and return it."""
     root = result_root or fresh_folder(spark, "weekly_impressions_stream")
-    query = W.start_weekly_stream(spark, tables_dir, root, file_glob=file_glob)
+    # As a pattern, the path may name a single file too.
+    query = W.start_weekly_stream(spark, f"{tables_dir}/ad_delivery[.]parquet", root)
     query.awaitTermination()
     return W.read_weekly_stream(spark, root)
 

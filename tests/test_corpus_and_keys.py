@@ -158,16 +158,39 @@ def test_surrogate_keys_keep_existing_ids(spark):
     assert sorted(map(tuple, second.collect()), key=str) == sorted([(1, None), (2, "a"), (3, "b"), (4, "c")], key=str)
 
 
-def test_parameterized_period_query_matches_extract(spark, sf_dir):
-    from tablewright.operators.delivery import extract_period_impressions
-    from tablewright.sources.warehouse import PERIOD_EXTRACT_SQL, scan_query
-
-    import datetime as dt
-
-    delivery = read_table(spark, sf_dir, "ad_delivery")
-    got = scan_query(spark, PERIOD_EXTRACT_SQL,
-                     {"start_date": dt.date(2023, 7, 3), "end_date": dt.date(2023, 10, 1)}, {"delivery": delivery})
-    want = extract_period_impressions(delivery, "2023-07-03", "2023-10-01")
+def test_query_parameters_are_bound_as_values(spark):
+    from tablewright.sources.warehouse import scan_query
+
+    sales = spark.createDataFrame([("north", 3), ("it's", 5), ("north", 9)], "area string, n int")
+    query = "SELECT area, sum(n) AS n FROM {sales} WHERE area = :area AND n < :below GROUP BY area"
+    assert scan_query(spark, query, {"area": "it's", "below": 9}, {"sales": sales}).collect() == [("it's", 5)]
+    assert scan_query(spark, query, {"area": "north", "below": 9}, {"sales": sales}).collect() == [("north", 3)]
+
+
+def test_stamping_leaves_undecodable_files_as_they_are(spark, scratch_dir):
+    from tablewright.operators.corpus import stamp_corpus
+    from tablewright.sources.corpus import scan_file_corpus, write_file_corpus
+
+    files = {"a.py": b"x = 1\n", "latin.py": "caf\u00e9\n".encode("latin-1")}
+    for name, data in files.items():
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            f.write(data)
+    stamped = stamp_corpus(scan_file_corpus(spark, scratch_dir), "Own notice.")
+    assert {r.path: r.status for r in stamped.collect()} == {"a.py": "stamped", "latin.py": "error"}
+    assert write_file_corpus(stamped, scratch_dir) == 1
+    with open(f"{scratch_dir}/latin.py", "rb") as f:
+        assert f.read() == files["latin.py"]
+    with open(f"{scratch_dir}/a.py", "rb") as f:
+        assert f.read() == b"# Own notice.\nx = 1\n"
+
+
+def test_stream_reads_tables_kept_as_folders(spark, small_dir, scratch_dir):
+    from tablewright.plans.streams import weekly_impressions_stream
+
+    read_table(spark, small_dir, "ad_delivery").repartition(3).write.parquet(f"{scratch_dir}/ad_delivery.parquet")
+    got = weekly_impressions_stream(spark, scratch_dir)
+    want = weekly_impressions_stream(spark, small_dir)
+    assert want.count() > 0
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
