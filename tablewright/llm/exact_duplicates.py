@@ -1,8 +1,9 @@
 """Exact duplicates found by sorting the normalised texts themselves.
 
-Splitters sampled from the texts part them into ranges, each range is sorted
-(on disk where memory does not suffice), and equal texts then lie side by
-side, where a full comparison with the neighbour tells whether a new run
+Splitters sampled from the texts' first characters and hashes part them into
+ranges, so that the sample stays small however long the texts are. Each range is
+sorted by the whole texts (on disk where memory does not suffice), and equal
+texts then lie side by side, where a full comparison with the neighbour tells whether a new run
 begins. A text that very many documents share would fill one range, so a
 small salt derived from the id follows the text in the sort key: such a group
 is sorted as many runs, which are then put together by their digest, as rows
@@ -23,6 +24,7 @@ from tablewright.llm.text import lower_ascii
 
 # A group of equal texts is sorted as up to this many runs.
 RUNS_PER_TEXT = 64
+HEAD_CHARS = 32
 
 
 def find_exact_duplicates(
@@ -44,9 +46,10 @@ def find_exact_duplicates(
         lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).alias("body"),
         F.pmod(F.xxhash64(id_col), F.lit(RUNS_PER_TEXT)).cast("int").alias("salt"),
     )
-    run = Window.partitionBy("body", "salt").orderBy(first)
+    rows = rows.withColumns({"head": F.left("body", F.lit(HEAD_CHARS)), "hash": F.xxhash64("body")})
+    run = Window.partitionBy("head", "hash", "salt", "body").orderBy(first)
     runs = (
-        rows.repartitionByRange("body", "salt")
+        rows.repartitionByRange("head", "hash", "salt")
         .withColumn("place", F.row_number().over(run))
         .withColumn("run_size", F.count(F.lit(1)).over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .select("id", F.sha2("body", 256).alias("text_sha256"), "place", "run_size")
