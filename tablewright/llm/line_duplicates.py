@@ -1,43 +1,126 @@
 """Lines that repeat, exactly or nearly, anywhere in a corpus.
 
 1. Lines are normalised (lower case, single spaces); equal ones form a class.
-2. A class gets a MinHash sketch, the least hashes of its character shingles.
-   Each pair of neighbours in the sketch is a band. Lines at the threshold share
-   a band in 99 of 100 cases, those at 0.9 practically always.
-3. In each bucket every class is compared with the bucket's two ends (the least
-   and the greatest class, which are random ones, as classes are hashes) by the
-   exact Jaccard similarity of all shingles, read from the texts again. A line
-   meets other ends in each of its buckets, and no bucket is expanded to pairs.
+2. A class gets a MinHash signature of its character shingles, cut into bands.
+   Lines at the threshold miss each other in all bands once in 500 times.
+3. In each bucket every class is compared with two of its members, drawn at
+   random for each bucket, so no bucket is expanded to pairs. The exact Jaccard
+   similarity of all shingles, read from the texts again, decides.
 4. Union-find over the confirmed links joins classes to components, of which the
    first line stays: the one of the smallest id, then the smallest line number.
 
-Everything is built from DataFrame functions. Defined results: lines shorter
-than ``min_chars`` and blank ones always stay, as they say too little to be told
-apart. A NULL text stays NULL. Rows that repeat an id and its text count as one
-document. Documents with a NULL id come first. An empty table gives an empty
-result.
+Signatures and comparisons run over Arrow batches in NumPy, everything else is
+built from DataFrame functions.
+
+Defined results: lines shorter than ``min_chars`` and blank ones always stay, as
+they say too little to be told apart. A NULL text stays NULL. Rows that repeat an
+id and its text count as one document. Documents with a NULL id come first. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewright.llm.components import connected_components
+from tablewright.llm.near_duplicates import mixed
 from tablewright.llm.storage import saved
-from tablewright.llm.text import SPACE_RUN, SPACES
 
 SHINGLE_CHARS = 9
-BANDS = 8
-
-
-def _normal(line: Column) -> Column:
-    return F.regexp_replace(F.btrim(F.lower(line), F.lit(SPACES)), SPACE_RUN, " ")
-
-
-def _shingles(line: Column) -> Column:
-    """Distinct hashes of all runs of ``SHINGLE_CHARS`` characters."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+BANDS = 12
+BAND_ROWS = 4
+STEP_CHARS = 30_000
+_SEEDS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32)
+
+
+def _normal(line: str) -> str:
+    return " ".join(line.lower().split())
+
+
+def _shingles(text: str) -> np.ndarray:
+    """A hash of each run of ``SHINGLE_CHARS`` characters, in order."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    runs = len(codes) - SHINGLE_CHARS + 1
+    hashes = codes[:runs].copy()
+    for k in range(1, SHINGLE_CHARS):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[k:k + runs]
+    return mixed(hashes)
+
+
+def _band_keys(lines: list[str]) -> np.ndarray:
+    """Per line, a hash for each band of its MinHash signature."""
+    ends = np.cumsum([len(line) for line in lines])
+    starts = np.concatenate([[0], ends[:-1]])
+    # Runs that reach into the next line are left out: every second span is kept.
+    spans = np.stack([starts, ends - SHINGLE_CHARS + 1], 1).reshape(-1)
+    shingles = np.append(_shingles("".join(lines)), np.uint64(0)).astype(np.uint32)
+    least = np.empty((len(lines), BANDS * BAND_ROWS), np.uint64)
+    offers = np.empty_like(shingles)
+    # The greatest value of an order is the least of the reverse one.
+    for k in range(0, BANDS * BAND_ROWS, 2):
+        np.bitwise_xor(shingles, _SEEDS[k], out=offers)
+        np.multiply(offers, _SEEDS[k + 1] | np.uint32(1), out=offers)
+        least[:, k] = np.minimum.reduceat(offers, spans)[::2]
+        least[:, k + 1] = np.maximum.reduceat(offers, spans)[::2]
+    rows = least.reshape(-1, BANDS, BAND_ROWS)
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(lines), 0)
+    for k in range(BAND_ROWS):
+        keys = mixed(keys * np.uint64(31) + rows[:, :, k])
+    return keys.view(np.int64)
+
+
+def _described(min_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From ``doc`` and ``text`` to one row per line of at least ``min_chars`` characters."""
+
+    def rows(docs: pa.Array, owners: list[int], numbers: list[int], lines: list[str]) -> pa.RecordBatch:
+        keys = _band_keys(lines)
+        classes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64).view(np.int64)
+        offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
+        return pa.RecordBatch.from_arrays(
+            [docs.take(pa.array(owners)), pa.array(numbers, pa.int32()), pa.array(classes),
+             pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))],
+            names=["doc", "line_no", "class", "bands"],
+        )
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, held, chars = batch.column(0), ([], [], []), 0
+            for owner, text in enumerate(batch.column(1)):
+                for number, line in enumerate((text.as_py() or "").split("\n")):
+                    line = _normal(line)
+                    if len(line) < min_chars:
+                        continue
+                    for column, value in zip(held, (owner, number, line)):
+                        column.append(value)
+                    chars += len(line)
+                    if chars >= STEP_CHARS:
+                        yield rows(docs, *held)
+                        held, chars = ([], [], []), 0
+            if chars:
+                yield rows(docs, *held)
+
+    return describe
+
+
+def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From pairs ``a``, ``b`` with their lines to the pairs that are similar enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for one, other in zip(batch.column("line_a"), batch.column("line_b")):
+                x, y = (np.unique(_shingles(_normal(line.as_py()))) for line in (one, other))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return compare
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -51,22 +134,25 @@ def find_duplicate_lines(
 ) -> DataFrame:
     """The lines to drop: ``doc`` (a struct of ``id`` and text digest) and ``line_no`` from 0."""
     texts = _keyed(docs, id_col, text_col)
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.char_length("line") >= min_chars).withColumn("line", _normal(F.col("line")))
-    lines = lines.where(F.char_length("line") >= min_chars).select(
-        "doc", "line_no", F.xxhash64("line").alias("class"),
-        F.slice(F.sort_array(_shingles(F.col("line"))), 1, BANDS + 1).alias("sketch"),
-    )
-    lines = saved(lines, "lines")
+    doc_type = texts.schema["doc"].dataType.simpleString()
+    lines = saved(texts.mapInArrow(
+        _described(max(min_chars, SHINGLE_CHARS)),
+        f"doc {doc_type}, line_no int, class bigint, bands array<bigint>",
+    ), "lines")
     classes = saved(lines.groupBy("class").agg(
-        F.min(F.struct("doc", "line_no")).alias("first"), F.min("sketch").alias("sketch")
+        F.min(F.struct("doc", "line_no")).alias("first"), F.min("bands").alias("bands")
     ), "line-classes")
 
-    pairs = F.zip_with("sketch", F.slice("sketch", 2, BANDS), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    bands = classes.select("class", F.explode(pairs).alias("key")).where("key IS NOT NULL")
-    buckets = bands.groupBy("key").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b < last")
-    near = bands.join(buckets, "key").select("class", F.explode(F.array("b", "last")).alias("end")).where("class != end")
-    near = saved(near.select(F.greatest("class", "end").alias("a"), F.least("class", "end").alias("b")).distinct(), "line-pairs")
+    # Least and greatest of class XOR key are two random members, told by another XOR.
+    bands = classes.select("class", F.explode("bands").alias("key"))
+    drawn = F.col("class").bitwiseXOR(F.col("key"))
+    buckets = bands.groupBy("key").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"), F.count(F.lit(1)).alias("n"))
+    buckets = saved(buckets.where("n > 1").select(
+        "key", F.col("low").bitwiseXOR(F.col("key")).alias("low"), F.col("high").bitwiseXOR(F.col("key")).alias("high"), "n"
+    ), "line-buckets")
+    others = bands.join(buckets.where("n > 2"), "key").select("class", F.explode(F.array("low", "high")).alias("end"))
+    met = buckets.select("low", "high").union(others).toDF("a", "b").where("a != b")
+    near = saved(met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
 
     # The texts of the candidates, read from the first line of each class.
     wanted = near.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
@@ -74,22 +160,19 @@ def find_duplicate_lines(
     found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines")).select(
         F.inline(F.transform("wanted", lambda w: F.struct(w["class"].alias("class"), _line(w).alias("line"))))
     )
-    found = saved(found.select("class", _normal(F.col("line")).alias("line")).dropDuplicates(["class"]), "line-texts")
-    compared = (
-        near.join(found.select(F.col("class").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(found.select(F.col("class").alias("b"), F.col("line").alias("line_b")), "b")
-        .select("a", "b", _shingles(F.col("line_a")).alias("x"), _shingles(F.col("line_b")).alias("y"))
-        .select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
+    found = saved(found.dropDuplicates(["class"]), "line-texts")
+    pairs = near.join(found.select(F.col("class").alias("a"), F.col("line").alias("line_a")), "a").join(
+        found.select(F.col("class").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    links = compared.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-    components = saved(connected_components(links.select("a", "b")).withColumnRenamed("node", "class"), "line-components")
+    links = pairs.mapInArrow(_similar(percent), "a bigint, b bigint")
+    components = saved(connected_components(links).withColumnRenamed("node", "class"), "line-components")
 
     staying = classes.join(components, "class", "left").select(
         "class", "first", F.coalesce("component", "class").alias("component")
     )
     leading = staying.groupBy("component").agg(F.min("first").alias("stays"))
     stays = staying.join(leading, "component").select("class", "stays")
-    return lines.join(stays, "class").where(F.struct("doc", "line_no") != F.col("stays")).select("doc", "line_no")
+    return lines.select("doc", "line_no", "class").join(stays, "class").where(F.struct("doc", "line_no") != F.col("stays")).select("doc", "line_no")
 
 
 def _line(wanted: Column) -> Column:

@@ -39,7 +39,7 @@ STEP_SHINGLES = 200_000
 _MASK = np.uint64((1 << 55) - 1)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit values, one for each input value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -58,13 +58,13 @@ def super_minhash(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     slots, under which any two slots hold every pair of levels equally often.
     """
     owner = np.repeat(np.arange(len(lengths)), lengths)
-    seed = _mixed(shingles.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    seed = mixed(shingles.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     slot = (seed % np.uint64(SLOTS)).astype(np.int64)
     step = 1 + ((seed >> np.uint64(20)) % np.uint64(SLOTS - 1)).astype(np.int64)
     values = np.full((len(lengths), SLOTS), np.iinfo(np.uint64).max, np.uint64)
     flat = values.reshape(-1)
     for level in range(SLOTS):
-        offer = (_mixed(seed + np.uint64(level + 1)) & _MASK) | np.uint64(level << 55)
+        offer = (mixed(seed + np.uint64(level + 1)) & _MASK) | np.uint64(level << 55)
         np.minimum.at(flat, owner * SLOTS + slot, offer)
         going = values.max(axis=1) >= np.uint64((level + 1) << 55)
         going &= lengths > 0
@@ -92,7 +92,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = signatures[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
             keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(rows), 0)
             for k in range(BAND_ROWS):
-                keys = _mixed(keys * np.uint64(31) + rows[:, :, k])
+                keys = mixed(keys * np.uint64(31) + rows[:, :, k])
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64))
             )
