@@ -121,8 +121,8 @@ DECLARED_TABLES = {
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent; surrounding whitespace allowed.
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
-# An integer: optional sign and digits; surrounding whitespace allowed.
-INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*\z"
+# An integer: optional sign and digits, nothing else.
+INTEGER_PATTERN = r"^([+-]?[0-9]+)\z"
 
 
 def parse_double(text: Column) -> Column:
@@ -131,7 +131,7 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_int(text: Column) -> Column:
-    """A 32-bit integer spelled as optional sign and digits, else NULL ('1.0' and 'Y' give NULL)."""
+    """A 32-bit integer spelled as optional sign and digits, else NULL ('1.0', ' 1' and 'Y' give NULL)."""
     return F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("int")
 
 

@@ -19,7 +19,7 @@ from tablewright.operators.benefits import program_table
 from tablewright.operators.clean import q
 from tablewright.operators.relational import duplicate_key_rows, top_rank_per_group
 from tablewright.session import fresh_folder
-from tablewright.sources.csv import retype_via_csv, sink_csv
+from tablewright.sources.csv import retype_via_csv, scan_csv, sink_csv
 from tablewright.sources.tables import MASK_COLUMNS, read_prevalence, read_table
 
 SCORE_YEAR = 2024
@@ -61,11 +61,7 @@ def publish_scores(spark: SparkSession, scored: DataFrame, program: Program, out
     """Write a scored table as headed text and return it as read back."""
     path = out_dir or fresh_folder(spark, label)
     sink_csv(scored, path)
-    return (
-        spark.read.schema(score_schema(program))
-        .options(header="true", quote='"', escape='"')
-        .csv(path)
-    )
+    return scan_csv(spark, path, schema=score_schema(program), keep_empty_strings=True)
 
 
 def benefit_score_ssbci(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

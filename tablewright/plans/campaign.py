@@ -23,7 +23,7 @@ from tablewright.operators.quality import check_counts
 from tablewright.operators.quality import quality_gate as check_gate
 from tablewright.operators.relational import hot_keys, preview, profile_columns
 from tablewright.session import fresh_folder, shared_root
-from tablewright.sources.csv import scan_csv, sink_csv
+from tablewright.sources.csv import scan_csv, scan_csv_strings, sink_csv
 from tablewright.sources.publish import is_published, publish_once, read_published
 from tablewright.sources.tables import AD_DELIVERY, DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS, read_table
 
@@ -453,12 +453,11 @@ def campaign_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
 
 def hierarchy_exceptions_report(spark: SparkSession, tables_dir: str,
                                 params: Mapping[str, str] = FIRST_QUARTER) -> DataFrame:
-    """Rows the first-quarter refresh would publish whose campaign lacks a hierarchy key."""
-    start, end, qtr = _validate(params)
-    delivery, brand_map, hierarchy = _tables(spark, tables_dir)
-    clean = D.clean_delivery(D.extract_period_impressions(delivery, start, end))
-    weekly = D.weekly_brand_impressions(clean, D.dedupe_brand_map(D.clean_brand_map(brand_map)))
-    return D.hierarchy_exceptions_report(D.publishable_rows(weekly, D.clean_hierarchy(hierarchy), qtr))
+    """Rows the first-quarter refresh publishes whose campaign lacks a hierarchy key.
+
+    Empty when a check holds or fails the refresh, as nothing is published then.
+    """
+    return D.hierarchy_exceptions_report(campaign_refresh(spark, tables_dir, params=params))
 
 
 def fiscal_quarters(n: int = 8, first: dt.date = FISCAL_YEAR_START) -> list[dict[str, str]]:
@@ -577,7 +576,7 @@ def refresh_report_summary(spark: SparkSession, tables_dir: str, out_root: str |
     delivery, brand_map, hierarchy = _tables(spark, tables_dir)
     results = run_refreshes(delivery, brand_map, hierarchy, fiscal_quarters(quarters), layout)
     parts = [
-        spark.read.options(header="true").csv(path).select(
+        scan_csv_strings(spark, path).select(
             F.lit(r.refresh_qtr).alias("refresh_qtr"), F.lit(r.status).alias("status"), F.lit(check).alias("check")
         )
         for r in results

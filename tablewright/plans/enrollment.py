@@ -211,7 +211,6 @@ def enrollment_constraint_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ----- trend prediction -------------------------------------------------------
 
-TREND_LABELS = ("Decrease", "Increase", "Stable")
 TREND_FEATURES = ("Stability_Index", "star_enrolled", "penetration")
 
 
@@ -249,15 +248,16 @@ def predict_trends(conformed: DataFrame, newest_year: int = 2025, seed: int = 7)
     The newest year's labels never reach the training set. Returns
     ``Key_Cp_Id, County, Month, predicted`` plus the held-out ``Prediction``.
     """
+    from pyspark.ml.feature import IndexToString, StringIndexerModel
+
     labelled = trend_features(conformed).where(q("Prediction").isNotNull())
     train = labelled.where(q("Year") <= newest_year - 1)
     score = labelled.where(q("Year") == newest_year)
     model = fit_trend_model(train, seed=seed)
-    labels = F.array(*[F.lit(x) for x in TREND_LABELS])
-    return model.transform(score).select(
-        "Key_Cp_Id", "County", "Month", F.element_at(labels, F.col("label_index").cast("int") + 1).alias("predicted"),
-        "Prediction",
-    )
+    # The labels seen in training, in the order of their indexes.
+    known = next(s.labels for s in model.stages if isinstance(s, StringIndexerModel) and s.getOutputCol() == "label")
+    named = IndexToString(inputCol="label_index", outputCol="predicted", labels=known)
+    return named.transform(model.transform(score)).select("Key_Cp_Id", "County", "Month", "predicted", "Prediction")
 
 
 def trend_accuracy(predictions: DataFrame) -> DataFrame:

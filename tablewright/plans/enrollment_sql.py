@@ -5,7 +5,7 @@ from __future__ import annotations
 from tablewright.operators.schema import DOUBLE, ENROLLMENT_TRENDS, INT, TEXT
 
 _DEC = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-_INT = r"^\s*([+-]?[0-9]+)\s*$"
+_INT = r"^([+-]?[0-9]+)$"
 
 
 def _conv(name: str, kind: str) -> str:

@@ -128,8 +128,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table with its declared schema.
+
+    Spaces around stored column names are ignored. A declared column that is
+    missing, or stored twice but for such spaces, is an error.
+    """
+    path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path).columns
+    fields = []
+    for field in SCHEMAS[name]:
+        found = [c for c in stored if c.strip() == field.name]
+        if len(found) != 1:
+            raise ValueError(f"table {name} has {len(found)} columns named {field.name!r}, expected one")
+        fields.append(T.StructField(found[0], field.dataType, True))
+    return spark.read.schema(T.StructType(fields)).parquet(path).toDF(*SCHEMAS[name].names)
 
 
 def read_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
