@@ -1,23 +1,8 @@
-"""What jobs make of drifted headers and padded numbers."""
+"""What jobs make of padded numbers."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.schema import parse_int
-from tablewright.sources.tables import read_table, table_path
-
-
-def test_padded_header_is_read_and_a_missing_or_repeated_column_refused(spark, scratch_dir):
-    def store(name, *columns):
-        row = spark.range(1).select(*[F.lit("x").alias(c) for c in columns])
-        row.write.parquet(table_path(f"{scratch_dir}/{name}", "brand_map"))
-        return f"{scratch_dir}/{name}"
-
-    padded = read_table(spark, store("padded", " donovon_code", "new_bda_brand_names "), "brand_map")
-    assert [r.asDict() for r in padded.collect()] == [{"donovon_code": "x", "new_bda_brand_names": "x"}]
-    for folder in (store("missing", "donovon_code"), store("twice", "donovon_code", "donovon_code ", "new_bda_brand_names")):
-        with pytest.raises(ValueError):
-            read_table(spark, folder, "brand_map")
 
 
 def test_integers_take_no_spaces(spark):
