@@ -89,6 +89,18 @@ def test_repeated_lines_are_dropped_once(docs, empty):
     assert line_duplicates.drop_duplicate_lines(empty).count() == 0
 
 
+def test_similar_lines_are_found_among_many_of_one_template(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template = letters(300)
+    lines = [template + own + letters(16) for own in (letters(25) for _ in range(150)) for _ in range(2)]
+    sets = [{line[k:k + 9] for k in range(len(line) - 8)} for line in lines]
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 80 * len(a | b)}
+    assert similar == {(i, i + 1) for i in range(0, 300, 2)}
+    made = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc.id for r in line_duplicates.find_duplicate_lines(made).collect()} == {j for _, j in similar}
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs, empty):
     from tokenizers import Tokenizer
 
