@@ -15,7 +15,8 @@
 Signatures and comparisons run over Arrow batches in NumPy, everything else is
 built from DataFrame functions.
 
-Defined results: lines shorter than ``MIN_CHARS`` and blank ones always stay. A NULL text stays NULL. Rows that repeat an id and its
+Defined results: a line shorter than a shingle repeats only lines that equal it.
+Blank lines always stay. A NULL text stays NULL. Rows that repeat an id and its
 text count as one document. Documents with a NULL id come first. An empty table
 gives an empty result.
 """
@@ -36,7 +37,6 @@ from tablewright.llm.near_duplicates import confirmed_links, mixed
 from tablewright.llm.storage import saved
 
 SHINGLE_CHARS = 9
-MIN_CHARS = 30
 BANDS = 16
 BAND_ROWS = 4
 STEP_CHARS = 30_000
@@ -85,11 +85,10 @@ def _band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _lines(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
-    """Row, line number and normalised line of all lines that are long enough."""
+    """Row, line number and normalised line of all lines that are not blank."""
     for row, text in enumerate(batch.column("text")):
         for number, line in enumerate((text.as_py() or "").split("\n")):
-            line = _normal(line)
-            if len(line) >= MIN_CHARS:
+            if line := _normal(line):
                 yield row, number, line
 
 

@@ -101,6 +101,13 @@ def test_similar_lines_are_found_among_many_of_one_template(spark):
     assert {r.doc.id for r in line_duplicates.find_duplicate_lines(made).collect()} == {j for _, j in similar}
 
 
+def test_short_lines_repeat_exactly(spark):
+    texts = ["All rights reserved.\n\nYes.", "Yes.\n\nall  rights reserved.\nNo.", "好的。\nNo!", "好的。"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r.doc_id: r.text for r in line_duplicates.drop_duplicate_lines(made).collect()}
+    assert rows == {0: texts[0], 1: "\nNo.", 2: texts[2], 3: ""}
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs, empty):
     from tokenizers import Tokenizer
 
