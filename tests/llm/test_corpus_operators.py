@@ -162,6 +162,20 @@ def test_license_notices_and_their_differences(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_full_license_texts_are_found_whole():
+    for name, text in license_scan.templates()[len(license_scan.NOTICES):]:
+        lines = ["Some prose of another kind stands here.", *text.strip().split("\n"), "And more of it follows after the end."]
+        blocks = list(license_scan.find_blocks(lines))
+        longest = max(blocks, key=lambda b: b[1] - b[0])
+        assert longest[1] - longest[0] > 0.8 * len(lines) and license_scan.identify("\n".join(lines[slice(*longest)]))[0] == name
+        assert license_scan.identify(" ".join(text.split()))[0] == name
+    # A made-up change of terms on a line without a keyword.
+    changed = dict(license_scan.templates())["MIT"].replace("and/or sell\n", "but never sell\n")
+    (start, end), = license_scan.find_blocks(changed.split("\n"))
+    name, _, _, missing, added = license_scan.identify("\n".join(changed.split("\n")[start:end]))
+    assert name == "MIT" and missing == ["and", "or"] and added == ["but", "never"]
+
+
 def test_language_model_prefers_the_corpus(spark, empty):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["sun", "moon", "star", "light"]) for _ in range(40)) for _ in range(60)] + [None, "qzxv jjkw"]
