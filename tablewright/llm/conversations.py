@@ -12,7 +12,7 @@ which are made distinct first, however many conversations start alike.
 
 Defined results: exact repeats of a turn row count once; NULL roles become
 ``unknown`` and NULL texts are empty; turns that share a number are all kept.
-Rows with a NULL conversation id form one conversation. An empty table gives an
+A turn with a NULL conversation id is a conversation of its own. An empty table gives an
 empty result. Only the four named columns are read.
 """
 
@@ -34,23 +34,25 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    own = [F.when(F.col("conv_id").isNull(), F.xxhash64(F.lit(seed), "turn", "role", "text")).alias(f"own{seed}") for seed in (1, 2)]
+    rows = rows.withColumn("conv", F.struct("conv_id", *own)).drop("conv_id")
+    order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     placed = rows.withColumn("place", F.row_number().over(order))
-    upto = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("conv").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     hashed = placed.select(
-        "conv_id", "place",
+        "conv", "place",
         *[F.bit_xor(F.xxhash64(F.lit(seed), "place", "role", "text")).over(upto).alias(f"h{seed}") for seed in (1, 2)],
         F.lead("place").over(order).isNull().alias("last"),
     )
     prefixes = saved(hashed, "conversation-prefixes")
     key = ["place", "h1", "h2"]
-    whole = prefixes.where("last").groupBy(*key).agg(F.min(F.struct("conv_id")).alias("first"), F.count(F.lit(1)).alias("n_snapshots"))
+    whole = prefixes.where("last").groupBy(*key).agg(F.min("conv").alias("conv"), F.count(F.lit(1)).alias("n_snapshots"))
     maximal = whole.join(prefixes.where("NOT last").select(*key).distinct(), key, "left_anti").select(
-        F.col("first.conv_id").alias("id"), F.col("place").alias("n_turns"), "n_snapshots"
+        "conv", F.col("place").alias("n_turns"), "n_snapshots"
     )
     body = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "< |$1|>")
     said = F.concat(F.lit(TURN_START), "role", F.lit("\n"), body, F.lit(TURN_END))
-    texts = placed.join(maximal, F.col("conv_id").eqNullSafe(F.col("id"))).groupBy("conv_id", "n_turns", "n_snapshots").agg(
+    texts = placed.join(maximal, "conv").groupBy("conv", "n_turns", "n_snapshots").agg(
         F.sort_array(F.collect_list(F.struct("place", said.alias("said")))).alias("turns")
     )
-    return texts.select("conv_id", "n_turns", "n_snapshots", F.array_join("turns.said", "\n").alias("text"))
+    return texts.select("conv.conv_id", "n_turns", "n_snapshots", F.array_join("turns.said", "\n").alias("text"))

@@ -153,6 +153,15 @@ def test_snapshots_of_longer_conversations_are_dropped(spark):
     assert conversations.render_conversations(made.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    turns = [(None, 0, "user", "one"), (None, 1, "user", "two"), (None, 7, "user", "two"), (1, 0, "user", "three")]
+    made = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    rows = conversations.render_conversations(made).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.n_snapshots, r.text[17:-10]) for r in rows) == [
+        (0, 1, 1, "one"), (0, 1, 2, "two"), (1, 1, 1, "three")
+    ]
+
+
 def test_license_notices_and_their_differences(spark, empty):
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 2.1.", "No word of it.", None]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
