@@ -195,6 +195,18 @@ def test_language_model_prefers_the_corpus(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_spellings_have_no_floor(spark):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("cdefgh", k=n))
+    # A word that ends in a is followed by one that starts with x, after b comes y.
+    texts = [" ".join(letters(3) + end + " " + start + letters(3) for end, start in rng.choices(["ax", "by"], k=60)) for _ in range(80)]
+    held = [i for i in range(1000, 3000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    tried = ["ccca xqqq", "cccb yqqq", "ccca yqqq", "cccb xqqq", "z" + letters(3000), "z" + letters(30000)]
+    made = spark.createDataFrame([*enumerate(texts), *zip(held, tried)], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_documents(made).collect()}
+    assert scores[held[5]] < 5 * scores[held[4]] < 0
+
+
 def test_article_text_is_taken_from_pages(spark):
     page = ("<body><nav><a>Home</a></nav><div class='ad'>Buy now.</div><article><h1>A &amp; B</h1><p>First\n part of it.<p>Short."
             "</article><footer>Rights reserved.</footer>")
