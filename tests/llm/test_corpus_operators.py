@@ -195,7 +195,7 @@ def test_language_model_prefers_the_corpus(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
-def test_spellings_have_no_floor(spark):
+def test_spellings_have_no_floor_and_cross_word_borders(spark):
     rng = random.Random(4)
     letters = lambda n: "".join(rng.choices("cdefgh", k=n))
     # A word that ends in a is followed by one that starts with x, after b comes y.
@@ -204,7 +204,9 @@ def test_spellings_have_no_floor(spark):
     tried = ["ccca xqqq", "cccb yqqq", "ccca yqqq", "cccb xqqq", "z" + letters(3000), "z" + letters(30000)]
     made = spark.createDataFrame([*enumerate(texts), *zip(held, tried)], "doc_id bigint, text string")
     scores = {r.doc_id: r.score for r in language_model.score_documents(made).collect()}
-    assert scores[held[5]] < 5 * scores[held[4]] < 0
+    usual, *others = (scores[i] for i in held[:6])
+    assert usual + others[0] > others[1] + others[2] + 1
+    assert others[4] < 5 * others[3] < 0
 
 
 def test_article_text_is_taken_from_pages(spark):
@@ -224,3 +226,15 @@ def test_pipeline_stages_keep_the_columns(spark, docs, empty):
     assert {r.doc_id for r in kept.collect()} >= {5, 8, 10}
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_bands_are_sized_for_the_threshold():
+    for percent in (70, 80, 85, 95):
+        rows = near_duplicates.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (near_duplicates.SLOTS // rows) <= 1 / 90_000
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    made = spark.createDataFrame([(1, PASSAGE), (1, PASSAGE), (2, PASSAGE + " end"), (2, LONG)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, made, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, PASSAGE), (2, LONG)]
