@@ -3,8 +3,8 @@
 1. A document's set is its distinct shingles of some words, as 64-bit hashes.
    Documents with equal sets become one class, so later steps see each set once.
 2. Classes get a SuperMinHash signature, cut into bands; classes that agree in a
-   band are candidates. Bands are sized so that a pair at the threshold has no
-   common band once in 90,000 times.
+   band are candidates. Bands are sized so that a pair at the threshold, whatever
+   it is, has no common band at most once in 90,000 times.
 3. Candidates that hang together form a block group. All links inside it are
    confirmed on the full sets, block by block: a large group is dealt out as
    pairs of blocks, so no task holds more than two blocks, and each returns at
@@ -32,8 +32,6 @@ from tablewright.llm.storage import saved
 from tablewright.llm.text import lower_ascii, split_words, window_hashes
 
 SLOTS = 293  # a prime, see super_minhash
-BAND_ROWS = 8
-BANDS = SLOTS // BAND_ROWS
 BLOCK = 400
 STEP_SHINGLES = 200_000
 _MASK = np.uint64((1 << 55) - 1)
@@ -78,8 +76,14 @@ def super_minhash(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return values
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's shingles, the last column, by one hash per band."""
+def band_rows(percent: int) -> int:
+    """The longest bands that miss a pair of ``percent`` similarity at most once in 90,000 times."""
+    return max(n for n in range(1, SLOTS + 1) if n == 1 or (1 - (percent / 100) ** n) ** (SLOTS // n) <= 1 / 90_000)
+
+
+def _bands(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Replace each row's shingles, the last column, by one hash per band of ``n_rows`` slots."""
+    n_bands = SLOTS // n_rows
     for batch in batches:
         sets = batch.column(batch.num_columns - 1)
         offsets = sets.offsets.to_numpy().astype(np.int64)
@@ -89,12 +93,12 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = min(stop, batch.num_rows, start + 4096)
             part = sets.values.to_numpy()[offsets[start]:offsets[stop]]
             signatures = super_minhash(part, np.diff(offsets[start:stop + 1]))
-            rows = signatures[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
-            keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(rows), 0)
-            for k in range(BAND_ROWS):
+            rows = signatures[:, :n_bands * n_rows].reshape(-1, n_bands, n_rows)
+            keys = np.arange(1, n_bands + 1, dtype=np.uint64)[None, :].repeat(len(rows), 0)
+            for k in range(n_rows):
                 keys = mixed(keys * np.uint64(31) + rows[:, :, k])
             lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64))
+                pa.array(np.arange(0, keys.size + 1, n_bands, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64))
             )
             others = [column.slice(start, stop - start) for column in batch.columns[:-1]]
             yield pa.RecordBatch.from_arrays([*others, lists], names=[*batch.schema.names[:-1], "bands"])
@@ -160,15 +164,15 @@ def find_near_duplicates(
 
     Returns per row the id, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links) and ``kept`` (whether that is the row's own id).
-    ``percent`` must be at least 80, which the bands are sized for.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     described = shingle_sets(docs, words, id_col, text_col).select(
         "id", F.size("shingles").cast("bigint").alias("n_shingles"),
         F.xxhash64("shingles").alias("f1"), F.xxhash64(F.lit(1), "shingles").alias("f2"), "shingles",
     )
+    n_rows = band_rows(percent)
     members = saved(
-        described.mapInArrow(_bands, f"id {id_type}, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"),
+        described.mapInArrow(lambda batches: _bands(batches, n_rows), f"id {id_type}, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"),
         "signatures",
     )
     classes = members.where("n_shingles > 0 AND id IS NOT NULL").groupBy("f1", "f2").agg(F.min("id").alias("class"))

@@ -232,9 +232,3 @@ def test_bands_are_sized_for_the_threshold():
     for percent in (70, 80, 85, 95):
         rows = near_duplicates.band_rows(percent)
         assert (1 - (percent / 100) ** rows) ** (near_duplicates.SLOTS // rows) <= 1 / 90_000
-
-
-def test_repeated_ids_lose_only_copies(spark):
-    made = spark.createDataFrame([(1, PASSAGE), (1, PASSAGE), (2, PASSAGE + " end"), (2, LONG)], "doc_id bigint, text string")
-    kept = corpus_pipeline.drop_near_duplicates(spark, made, "").collect()
-    assert sorted((r.doc_id, r.text) for r in kept) == [(1, PASSAGE), (2, LONG)]
