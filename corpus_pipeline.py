@@ -28,10 +28,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares most five-word shingles; rows with a NULL id stay."""
-    groups = near_duplicates.find_near_duplicates(docs, words=5, percent=80)
-    dropped = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group that shares most five-word shingles: the one of the smallest id, NULL ids last.
+
+    Ids may repeat or be NULL, so rows are told apart by a number written with them.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    texts = rows.select("row", F.col("doc.doc_id").alias("id"), F.col("doc.text").alias("text"))
+    groups = near_duplicates.find_near_duplicates(texts, words=5, percent=80, id_col="row").select("row", "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    kept = groups.join(texts.select("row", "id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
