@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewright.llm import (
     bpe, conversations, exact_duplicates, language_model, license_scan, line_duplicates, near_duplicates, packing,
-    page_text, quality_rules,
+    page_text, phrases, quality_rules, url_filter, whitening,
 )
 from tablewright.sources.tables import table_path
 
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -82,3 +89,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts and other surroundings."""
     return page_text.extract_pages(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest principal components, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take each web page, by the rule that fits its address or by its host's reputation.
+
+    An address ends in the id of the document taken from the page, so the label
+    of that document is the page's outcome: bad if toxic or of low quality.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = _table(spark, tables_dir, "labels")
+    taken = F.regexp_extract(url_filter.path_of(F.col("url")), r"/(\d+)(\.html)?/?$", 1).try_cast("bigint")
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    outcomes = pages.select("url", taken.alias("doc_id")).join(labels.select("doc_id", bad.alias("bad")), "doc_id")
+    return url_filter.filter_urls(pages, outcomes.select("url", "bad"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"), top=2000, least=10)
