@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablewright.llm.storage import saved
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 TILE = 512  # ranks on each side of a tile
 DENSE = TILE * TILE // 16  # pairs from which a tile is counted in a dense array
 BREAK = b"\n"
@@ -37,13 +37,26 @@ POSITION_BITS = 33  # of a row within its partition, in monotonically_increasing
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers from -1 on, byte by byte of equal weight, so that files compress well."""
-    return np.ascontiguousarray((numbers + 1).astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers from -1 on in as few bytes each as the largest needs; bytes of equal weight lie together.
+
+    Blocks are read many at a time, so their size in memory matters as well as that of their files.
+    """
+    width = max((int(numbers.max(initial=0) + 1).bit_length() + 7) // 8, 1)
+    planes = (numbers + 1).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + np.ascontiguousarray(planes.T).tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").reshape(-1) - 1
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, :data[0]] = planes.T
+    return whole.view("<i8").reshape(-1) - 1
+
+
+def _sequences(units: bytes | None, words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of the phrases that start at each place, and of the words; single words are their own phrases."""
+    ranks = _unpacked(words)
+    return (ranks if units is None else _unpacked(units)), ranks
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +148,7 @@ def _renamed(blocks: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
         order = np.lexsort((b, a))
         a, b, rank = a[order], b[order], rank[order]
         for block, units, words in zip(*(left[name].to_pylist() for name in ("block", "units", "words"))):
-            units, words = _unpacked(units), _unpacked(words)
+            units, words = _sequences(units, words)
             at = _neighbours(units, words, length)
             longer = np.full(len(units), -1)
             if len(a) and len(at):
@@ -154,7 +167,7 @@ def _renamed(blocks: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
 
 
 def _first_ranks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Blocks whose ``words`` and ``units`` are the ranks of frequent words, -1 elsewhere."""
+    """Blocks whose ``words`` are the ranks of frequent words, -1 elsewhere; there are no ``units`` yet."""
 
     def rename(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
@@ -166,7 +179,7 @@ def _first_ranks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
             words = names[places]
             # Of several words in a row that are rare, one is enough to part their neighbours.
             words = words[(words >= 0) | (np.append(-1, words[:-1]) >= 0)]
-            out.append({"block": block, "units": _packed(words), "words": _packed(words)})
+            out.append({"block": block, "units": None, "words": _packed(words)})
         return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("units", pa.binary()), ("words", pa.binary())]))
 
     return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, "block bigint, units binary, words binary")
@@ -178,7 +191,7 @@ def _frequent(blocks: DataFrame, length: int, least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, units, words in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                units, words = _unpacked(units), _unpacked(words)
+                units, words = _sequences(units, words)
                 at = _neighbours(units, words, length)
                 a, b, n = count_pairs(units[at], words[at + length])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), block)), pa.array(a), pa.array(b), pa.array(n)], names=["block", "a", "b", "n"])

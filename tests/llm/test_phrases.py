@@ -47,7 +47,7 @@ def texts():
     return rows + [("en", None), ("en", ""), ("de", " .,"), ("en", "New York City " * 3000), ("fr", "a b c. " * 12), ("fr", "a b " * 9)] + rows[:5]
 
 
-@pytest.mark.parametrize("block_bytes, tile", [(8 << 20, 512), (200, 4)])
+@pytest.mark.parametrize("block_bytes, tile", [(4 << 20, 512), (200, 4)])
 def test_phrases_match_a_plain_count(spark, texts, monkeypatch, block_bytes, tile):
     blocks = phrases._blocks
 
