@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders that this run has named, the only ones it may remove.
+_made: set[str] = set()
+
 
 class MissingSharedFolder(RuntimeError):
     """Raised when the session names no shared checkpoint folder."""
@@ -49,7 +52,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -77,6 +82,15 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`fresh_folder` named in this run; any other path is refused."""
+    if folder not in _made:
+        raise ValueError(f"not made by this run: {folder}")
+    fs, hpath = _fs_and_path(spark, folder)
+    fs.delete(hpath, True)
+    _made.discard(folder)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme included)."""
     fs, hpath = _fs_and_path(spark, path)
