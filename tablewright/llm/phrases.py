@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tablewright.llm.storage import saved
+from tablewright.llm.storage import held, saved
 
 BLOCK_BYTES = 4 << 20
 TILE = 512  # ranks on each side of a tile
@@ -126,6 +126,14 @@ def _neighbours(units: np.ndarray, words: np.ndarray, length: int) -> np.ndarray
     return np.flatnonzero((units[:-length] >= 0) & (words[length:] >= 0))
 
 
+def _near(units: np.ndarray, length: int) -> np.ndarray:
+    """Places that a phrase starting at or up to ``length`` words before them needs; the others may go."""
+    near = units >= 0
+    for k in range(1, length + 1):
+        near[k:] |= units[:-k] >= 0
+    return near
+
+
 def ranked(df: DataFrame, *order: Column) -> DataFrame:
     """``df`` with ``rank``, each row's place from 0 in this order, found without sorting in one task."""
     placed = saved(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "ranked")
@@ -160,7 +168,8 @@ def _renamed(blocks: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
                 wanted = place * span + words[at + length]
                 hit = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 longer[at] = np.where(known & (keys[hit] == wanted), rank[hit], -1)
-            out.append({"block": block, "units": _packed(longer), "words": _packed(words)})
+            near = _near(longer, length + 1)
+            out.append({"block": block, "units": _packed(longer[near]), "words": _packed(words[near])})
         return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("units", pa.binary()), ("words", pa.binary())]))
 
     return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, "block bigint, units binary, words binary")
@@ -177,16 +186,14 @@ def _first_ranks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
             names = np.full(max(places.max(initial=-1), place.max(initial=-1)) + 2, -1)  # the last one stands for a break
             names[place] = rank
             words = names[places]
-            # Of several words in a row that are rare, one is enough to part their neighbours.
-            words = words[(words >= 0) | (np.append(-1, words[:-1]) >= 0)]
-            out.append({"block": block, "units": None, "words": _packed(words)})
+            out.append({"block": block, "units": None, "words": _packed(words[_near(words, 1)])})
         return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("units", pa.binary()), ("words", pa.binary())]))
 
     return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, "block bigint, units binary, words binary")
 
 
-def _frequent(blocks: DataFrame, length: int, least: int) -> DataFrame:
-    """Each block's phrases of ``length`` + 1 words that occur ``least`` times or more in all blocks, with that ``total``."""
+def _pairs(blocks: DataFrame, length: int) -> DataFrame:
+    """How often (``n``) each block holds each phrase of ``length`` frequent words with one more after it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,10 +203,23 @@ def _frequent(blocks: DataFrame, length: int, least: int) -> DataFrame:
                 a, b, n = count_pairs(units[at], words[at + length])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), block)), pa.array(a), pa.array(b), pa.array(n)], names=["block", "a", "b", "n"])
 
-    pairs = blocks.mapInArrow(count, "block bigint, a bigint, b bigint, n bigint")
+    return blocks.mapInArrow(count, "block bigint, a bigint, b bigint, n bigint")
+
+
+def _longer(blocks: DataFrame, length: int, longest: int, least: int) -> list[DataFrame]:
+    """The frequent phrases of each length above ``length``, from blocks that hold the ranks of those of ``length``."""
+    order = [F.desc("total"), F.asc("a"), F.asc("b")]
+    pairs = _pairs(blocks, length)
+    if length + 1 == longest:
+        totals = pairs.groupBy("a", "b").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+        return [saved(ranked(totals, *order), "frequent-phrases")]
     # A pair has at most one row a block here, so the sum runs over the blocks, not over its occurrences.
     total = F.sum("n").over(Window.partitionBy("a", "b"))
-    return saved(pairs.withColumn("total", total).where(F.col("total") >= least).drop("n"), "frequent-pairs")
+    with held(pairs.withColumn("total", total).where(F.col("total") >= least).drop("n"), "frequent-pairs") as frequent:
+        found = saved(ranked(frequent.select("a", "b", "total").distinct(), *order), "frequent-phrases")
+        ranks = frequent.select("block", "a", "b").join(found.select("a", "b", "rank"), ["a", "b"])
+        with held(_renamed(blocks, ranks, length), "ranked-phrases") as renamed:
+            return [found, *_longer(renamed, length + 1, longest, least)]
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, list[DataFrame]]:
@@ -211,23 +231,17 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     and of that word.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")), F.coalesce(F.col(text_col), F.lit("")))
-    blocks = saved(texts.mapInArrow(_blocks, "block bigint, lang string, words array<string>, counts array<bigint>, places binary"), "word-blocks")
-    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
-        "block", "lang", "place", "entry.words", "entry.counts")
-    totals = listed.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("total")).where(F.col("total") >= least)
-    # One row for each language.
-    sizes = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda x, y: x + y).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    words = saved(ranked(totals, F.desc("total"), F.asc("lang"), F.asc("word")).join(sizes, "lang"), "frequent-words")
-    known = listed.join(words.select("lang", F.col("word").alias("words"), "rank"), ["lang", "words"]).select("block", "place", "rank")
-    blocks = saved(_first_ranks(blocks.select("block", "places"), known), "ranked-words")
-    phrases = []
-    for length in range(1, longest):
-        frequent = _frequent(blocks, length, least)
-        found = saved(ranked(frequent.select("a", "b", "total").distinct(), F.desc("total"), F.asc("a"), F.asc("b")), "frequent-phrases")
-        phrases.append(found)
-        if length + 1 < longest:
-            blocks = saved(_renamed(blocks, frequent.join(found.drop("total"), ["a", "b"]).select("block", "a", "b", "rank"), length), "ranked-phrases")
-    return words, phrases
+    found = texts.mapInArrow(_blocks, "block bigint, lang string, words array<string>, counts array<bigint>, places binary")
+    with held(found, "word-blocks") as blocks:
+        listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
+            "block", "lang", "place", "entry.words", "entry.counts")
+        totals = listed.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("total")).where(F.col("total") >= least)
+        # One row for each language.
+        sizes = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda x, y: x + y).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+        words = saved(ranked(totals, F.desc("total"), F.asc("lang"), F.asc("word")).join(sizes, "lang"), "frequent-words")
+        known = listed.join(words.select("lang", F.col("word").alias("words"), "rank"), ["lang", "words"]).select("block", "place", "rank")
+        named = saved(_first_ranks(blocks.select("block", "places"), known), "ranked-words")
+    return words, _longer(named, 1, longest, least)
 
 
 def _score(a: str, left: str, right: str) -> Column:
