@@ -83,42 +83,45 @@ def drop_all_null_rows(df: DataFrame) -> DataFrame:
     return df.dropna(how="all")
 
 
-def _zero_for(dt: T.DataType) -> Column:
-    if isinstance(dt, T.StringType):
-        return F.lit("0")
-    if isinstance(dt, T.BooleanType):
-        return F.lit(False)
-    return F.lit(0).cast(dt)
+def _fill(dt: T.DataType, value: Any) -> Column | None:
+    """``value`` as a filling for a column type; None for types that a number or text cannot fill."""
+    if isinstance(dt, (T.NumericType, T.StringType)):
+        return F.lit(value).cast(dt)
+    if isinstance(dt, T.BooleanType) and value in (0, 1):
+        return F.lit(bool(value))
+    return None
 
 
 def fill_nulls(df: DataFrame, value: Any = 0, cols: Iterable[str] | None = None) -> DataFrame:
     """Fill NULLs in the given columns (all by default).
 
     The fill reaches text columns too: with the default 0 they get '0', as a
-    spreadsheet-style fill would. Other types get the value cast to them.
+    spreadsheet-style fill would. Dates, timestamps and nested values have no
+    zero and stay NULL.
     """
     targets = set(cols) if cols is not None else set(df.columns)
     out = []
     for f in df.schema.fields:
-        if f.name in targets:
-            fill = _zero_for(f.dataType) if value == 0 else F.lit(value).cast(f.dataType)
-            out.append(F.coalesce(q(f.name), fill).alias(f.name))
-        else:
-            out.append(q(f.name))
+        fill = _fill(f.dataType, value) if f.name in targets else None
+        out.append(q(f.name) if fill is None else F.coalesce(q(f.name), fill).alias(f.name))
     return df.select(*out)
 
 
-def trim_column_names(df: DataFrame) -> DataFrame:
-    """Strip surrounding whitespace from column names; raise on collisions.
+def trimmed_names(names: Iterable[str]) -> list[str]:
+    """Column names without surrounding whitespace; raise if two become equal.
 
     Spark resolves names case-insensitively by default, so names equal up to
     case also count as a collision.
     """
-    stripped = [c.strip(UNICODE_WHITESPACE) for c in df.columns]
-    lowered = [c.lower() for c in stripped]
-    if len(set(lowered)) != len(lowered):
+    stripped = [c.strip(UNICODE_WHITESPACE) for c in names]
+    if len({c.lower() for c in stripped}) != len(stripped):
         raise ValueError(f"column names collide after trimming: {stripped}")
-    return df.toDF(*stripped)
+    return stripped
+
+
+def trim_column_names(df: DataFrame) -> DataFrame:
+    """Strip surrounding whitespace from column names; raise on collisions."""
+    return df.toDF(*trimmed_names(df.columns))
 
 
 def trim_values(df: DataFrame) -> DataFrame:

@@ -21,11 +21,13 @@ from tablewright.operators import delivery as D
 from tablewright.operators.clean import replace_value
 from tablewright.operators.quality import check_counts
 from tablewright.operators.quality import quality_gate as check_gate
-from tablewright.operators.relational import hot_keys, preview, profile_columns
-from tablewright.session import fresh_folder, shared_root
-from tablewright.sources.csv import scan_csv, scan_csv_strings, sink_csv
-from tablewright.sources.publish import is_published, publish_once, read_published
-from tablewright.sources.tables import AD_DELIVERY, DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS, read_table
+from tablewright.operators.relational import hot_keys, preview, profile_columns, sort_by_keys
+from tablewright.session import fresh_folder
+from tablewright.sources.csv import scan_csv, scan_csv_strings, scan_delivered_csv, sink_csv
+from tablewright.sources.publish import publish_once, publish_revision, read_published
+from tablewright.functions.text import UNICODE_WHITESPACE, strip_unicode
+from tablewright.sources.tables import AD_DELIVERY, CAMPAIGN_HIERARCHY, DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS, read_table
+from tablewright.sources.warehouse import scan_query
 
 # Default periods of the stand-alone reports.
 EXTRACT_PERIOD = ("2023-07-03", "2023-10-01")
@@ -138,6 +140,16 @@ def null_brand_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.null_brand_rows_report(_clean(spark, tables_dir), D.dedupe_brand_map(_clean_map(spark, tables_dir)))
 
 
+def read_hierarchy_file(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """A delivered hierarchy file, cleaned as the refresh needs it: no empty or repeated rows, no padding.
+
+    Its header may be padded but must have every column of the hierarchy. A
+    campaign id that is no number stops the read.
+    """
+    rows = scan_delivered_csv(spark, path, CAMPAIGN_HIERARCHY.fieldNames(), line_breaks=line_breaks)
+    return D.clean_hierarchy(rows).withColumn("campaign_id", F.col("campaign_id").cast("bigint"))
+
+
 def hierarchy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns with more than one distinct hierarchy row."""
     h = D.clean_hierarchy(read_table(spark, tables_dir, "campaign_hierarchy"))
@@ -252,6 +264,12 @@ class RefreshResult:
     published_rows: int = 0
     reports: dict[str, str] = field(default_factory=dict)
     copies: list[str] = field(default_factory=list)
+    run_id: str = ""
+
+    def write_report(self, layout: RefreshLayout, name: str, rows: DataFrame) -> None:
+        path = layout.report(self.refresh_qtr, name, self.run_id)
+        sink_csv(rows, path)
+        self.reports[name] = path
 
 
 def _validate(params: Mapping[str, str]) -> tuple[str, str, str]:
@@ -332,101 +350,113 @@ def brand_join_counts(extracts: DataFrame, brand_lookup: DataFrame) -> dict[str,
     return {r["refresh_qtr"]: (int(r["before"]), int(r["after"]), int(r["no_brand"])) for r in rows}
 
 
-def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
-                  params_list: list[Mapping[str, str]], layout: RefreshLayout) -> list[RefreshResult]:
-    """Checked, enriched weekly impressions for several periods, each published once.
+def check_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
+                    params_list: list[Mapping[str, str]], layout: RefreshLayout) -> list[tuple[RefreshResult, DataFrame | None]]:
+    """Every period's outcome so far and, if no check stands against it, the rows to publish.
 
     Order of decisions per period: an empty extract or a repeated brand code
     fails the run; a NULL product code or a campaign/buy that is not
     one-to-one holds it as pending; a brand join that changes the row count
-    or leaves a brand NULL fails it; existing output for the period fails
-    it. Each failing check writes its report. Otherwise the period is
-    published to both destinations (guarded copy last), with its hierarchy
-    exceptions report.
-
-    The delivery table is scanned once for all periods: the tagged extract
-    is checkpointed to the shared folder, and every count, report and
-    published table is computed from it.
+    or leaves a brand NULL fails it. Each failing check writes its report.
+
+    The delivery table is scanned once for all periods. Its extract is written
+    to the shared folder, one part for each period, and every count, report and
+    published table reads only the part it needs.
     """
     periods = [_validate(p) for p in params_list]
     spark = delivery.sparkSession
-    shared_root(spark)
     run_id = uuid.uuid4().hex[:12]
-    extracts = period_extracts(delivery, periods).checkpoint(eager=True)
+    found = period_extracts(delivery, periods)
+    folder = fresh_folder(spark, "period_extracts")
+    found.write.partitionBy("refresh_qtr").parquet(folder)
+    extracts = spark.read.schema(found.schema).parquet(folder)
     cmap = D.clean_brand_map(brand_map)
     brand_lookup = D.dedupe_brand_map(cmap)
     counts = gate_counts(extracts, cmap)
     joins: dict[str, tuple[int, int, int]] | None = None
     hot: list | None = None
     clean_hierarchy = D.clean_hierarchy(hierarchy)
-    results = []
+    results: list[tuple[RefreshResult, DataFrame | None]] = []
     for start, end, qtr in periods:
-        reports: dict[str, str] = {}
+        result = RefreshResult("failed", "", qtr, run_id=run_id)
+        results.append((result, None))
 
         def n(check: str) -> int:
             return counts.get((qtr, check), 0)
 
-        def write_report(name: str, df: DataFrame) -> None:
-            path = layout.report(qtr, name, run_id)
-            sink_csv(df, path)
-            reports[name] = path
-
         extract = extracts.where(F.col("refresh_qtr") == qtr).drop("refresh_qtr")
         clean = D.clean_delivery(extract)
         if n("extract") == 0:
-            results.append(RefreshResult("failed", "no delivery rows in the period", qtr))
+            result.reason = "no delivery rows in the period"
             continue
         if counts.get((None, "duplicate_brand_code"), 0):
-            write_report("duplicate_brand_code", D.duplicate_brand_code_report(cmap))
-            results.append(RefreshResult("failed", "duplicate product codes in the brand map", qtr, reports=reports))
+            result.write_report(layout, "duplicate_brand_code", D.duplicate_brand_code_report(cmap))
+            result.reason = "duplicate product codes in the brand map"
             continue
         if n("unmapped_product_code"):
-            write_report("unmapped_product_code", D.unmapped_product_code_report(clean, cmap))
+            result.write_report(layout, "unmapped_product_code", D.unmapped_product_code_report(clean, cmap))
         held = []
         if n("null_product_code"):
-            write_report("null_product_code", D.null_product_code_report(clean))
+            result.write_report(layout, "null_product_code", D.null_product_code_report(clean))
             held.append("null product codes")
         if n("campaign_multiple_buys"):
-            write_report("multiple_buy", D.multiple_buy_report(clean, D.campaign_buy_counts(extract)))
+            result.write_report(layout, "multiple_buy", D.multiple_buy_report(clean, D.campaign_buy_counts(extract)))
             held.append("campaigns with several buys")
         if n("buy_multiple_campaigns"):
-            write_report("multiple_campaign", D.multiple_campaign_report(clean, D.buy_campaign_counts(extract)))
+            result.write_report(layout, "multiple_campaign", D.multiple_campaign_report(clean, D.buy_campaign_counts(extract)))
             held.append("buys in several campaigns")
         if held:
-            results.append(RefreshResult("pending", "quality checks hold the run: " + ", ".join(held), qtr,
-                                         reports=reports))
+            result.status, result.reason = "pending", "quality checks hold the run: " + ", ".join(held)
             continue
         if joins is None:
             joins = brand_join_counts(extracts, brand_lookup)
         before, after, no_brand = joins.get(qtr, (0, 0, 0))
         if before != after:
-            results.append(RefreshResult("failed", f"brand join changed row count {before} -> {after}", qtr,
-                                         reports=reports))
+            result.reason = f"brand join changed row count {before} -> {after}"
             continue
         if no_brand:
-            write_report("null_brand_names", D.null_brand_rows_report(clean, brand_lookup))
-            results.append(RefreshResult("failed", "rows without a brand name after the brand join", qtr,
-                                         reports=reports))
-            continue
-        if is_published(spark, layout.destinations, qtr):
-            results.append(RefreshResult("failed", f"output for {qtr} already exists", qtr, reports=reports))
+            result.write_report(layout, "null_brand_names", D.null_brand_rows_report(clean, brand_lookup))
+            result.reason = "rows without a brand name after the brand join"
             continue
         if hot is None:
-            # Campaigns with a large share of the extract, found once from the checkpoint.
+            # Campaigns with a large share of the extract, found once for all periods.
             hot = hot_keys(extracts, "campaign_id", total=sum(v for (_, c), v in counts.items() if c == "extract"))
         weekly = D.weekly_brand_impressions(clean, brand_lookup)
-        published = D.publishable_rows(weekly, clean_hierarchy, qtr, hot_campaigns=hot)
-        outcome = publish_once(published.select(*PUBLISHED_SCHEMA.fieldNames()), layout.destinations, qtr)
-        if not outcome.published:
-            results.append(RefreshResult("failed", outcome.reason, qtr, reports=reports))
+        rows = D.publishable_rows(weekly, clean_hierarchy, qtr, hot_campaigns=hot)
+        result.status, result.reason = "success", "all checks passed"
+        results[-1] = (result, rows.select(*PUBLISHED_SCHEMA.fieldNames()))
+    return results
+
+
+def _report_exceptions(spark: SparkSession, result: RefreshResult, layout: RefreshLayout, folder: str) -> None:
+    """Count the rows about to be published in ``folder`` and report those without a hierarchy key."""
+    copy = spark.read.schema(PUBLISHED_SCHEMA).parquet(folder)
+    exceptions = D.hierarchy_exceptions_report(copy)
+    found = check_counts({"rows": copy, "exceptions": exceptions})
+    result.published_rows = found["rows"]
+    if found["exceptions"]:
+        result.write_report(layout, "hierarchy_exceptions", exceptions)
+
+
+def run_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
+                  params_list: list[Mapping[str, str]], layout: RefreshLayout) -> list[RefreshResult]:
+    """Checked, enriched weekly impressions for several periods, each published once.
+
+    Periods that pass the checks of :func:`check_refreshes` are published to both
+    destinations, the guarded copy last; existing output for the period fails it.
+    The hierarchy exceptions report is written before the guarded copy, so a
+    period that counts as published always has it.
+    """
+    spark = delivery.sparkSession
+    results = []
+    for result, rows in check_refreshes(delivery, brand_map, hierarchy, params_list, layout):
+        results.append(result)
+        if rows is None:
             continue
-        copy = read_published(spark, layout.destinations[-1], qtr)
-        exceptions = D.hierarchy_exceptions_report(copy)
-        done = check_counts({"rows": copy, "exceptions": exceptions})
-        if done["exceptions"]:
-            write_report("hierarchy_exceptions", exceptions)
-        results.append(RefreshResult("success", "published", qtr, published_rows=done["rows"], reports=reports,
-                                     copies=outcome.copies))
+        outcome = publish_once(rows, layout.destinations, result.refresh_qtr,
+                               before_guarded=lambda folder: _report_exceptions(spark, result, layout, folder))
+        result.status = "success" if outcome.published else "failed"
+        result.reason, result.copies = outcome.reason, outcome.copies
     return results
 
 
@@ -438,7 +468,7 @@ def run_refresh(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame,
 
 def published_or_empty(spark: SparkSession, layout: RefreshLayout, refresh_qtr: str) -> DataFrame:
     """The guarded published copy of a quarter, or an empty table of the same layout."""
-    df = read_published(spark, layout.destinations[-1], refresh_qtr, schema=PUBLISHED_SCHEMA)
+    df = read_published(spark, layout.destinations, refresh_qtr, schema=PUBLISHED_SCHEMA)
     return df if df is not None else spark.createDataFrame([], PUBLISHED_SCHEMA)
 
 
@@ -453,11 +483,66 @@ def campaign_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
 
 def hierarchy_exceptions_report(spark: SparkSession, tables_dir: str,
                                 params: Mapping[str, str] = FIRST_QUARTER) -> DataFrame:
-    """Rows the first-quarter refresh publishes whose campaign lacks a hierarchy key.
+    """Rows the first-quarter refresh would publish whose campaign lacks a hierarchy key.
 
-    Empty when a check holds or fails the refresh, as nothing is published then.
+    Empty when a check holds or fails the refresh. Nothing is published.
     """
-    return D.hierarchy_exceptions_report(campaign_refresh(spark, tables_dir, params=params))
+    layout = RefreshLayout(fresh_folder(spark, "hierarchy_exceptions_report"))
+    rows = check_refreshes(*_tables(spark, tables_dir), [params], layout)[0][1]
+    return D.hierarchy_exceptions_report(rows if rows is not None else spark.createDataFrame([], PUBLISHED_SCHEMA))
+
+
+# ----- revisions of published quarters ------------------------------------------
+
+CHANGES_SCHEMA = "campaign_id bigint, bda_start_week date, before bigint, after bigint, change bigint"
+
+
+def impression_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Campaigns and weeks whose published impressions differ, 0 where a side has no rows."""
+    nothing = F.lit(0).cast("bigint")
+    old = before.select("campaign_id", "bda_start_week", F.col("impressions").alias("before"), nothing.alias("after"))
+    new = after.select("campaign_id", "bda_start_week", nothing.alias("before"), F.col("impressions").alias("after"))
+    sums = old.unionByName(new).groupBy("campaign_id", "bda_start_week").agg(
+        F.coalesce(F.sum("before"), nothing).alias("before"), F.coalesce(F.sum("after"), nothing).alias("after"))
+    return sums.where(F.col("before") != F.col("after")).withColumn("change", F.col("after") - F.col("before"))
+
+
+def revise_refresh(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame, params: Mapping[str, str],
+                   layout: RefreshLayout) -> tuple[RefreshResult, DataFrame]:
+    """Run a quarter's refresh again and, if it passes all checks, replace what is published.
+
+    Both copies change over in one step, after the revision report (what changed
+    by campaign and week) and the hierarchy exceptions report are written. If a
+    check fails, the published rows stay and there are no changes. Returns the
+    outcome and the changes.
+    """
+    spark = delivery.sparkSession
+    result, rows = check_refreshes(delivery, brand_map, hierarchy, [params], layout)[0]
+    if rows is None:
+        return result, spark.createDataFrame([], CHANGES_SCHEMA)
+    before = published_or_empty(spark, layout, result.refresh_qtr)
+
+    def report(folder: str) -> None:
+        _report_exceptions(spark, result, layout, folder)
+        result.write_report(layout, "revision", impression_changes(before, spark.read.schema(PUBLISHED_SCHEMA).parquet(folder)))
+
+    outcome = publish_revision(rows, layout.destinations, result.refresh_qtr, before_guarded=report)
+    result.reason, result.copies = outcome.reason, outcome.copies
+    return result, scan_csv(spark, result.reports["revision"], schema=T._parse_datatype_string(CHANGES_SCHEMA))
+
+
+def refresh_revision(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                     params: Mapping[str, str] = FIRST_QUARTER, first_run: str = "2023-10-09 00:00:00+00:00") -> DataFrame:
+    """Publish a quarter as it stood at its first run, then revise it with the rows that came late.
+
+    The first run knows the delivery rows loaded before ``first_run`` (or at an
+    unknown time). Returns what the revision changed, by campaign and week.
+    """
+    layout = RefreshLayout(out_root or fresh_folder(spark, "refresh_revision"))
+    delivery, brand_map, hierarchy = _tables(spark, tables_dir)
+    known = delivery.where(F.col("loaded_at").isNull() | (F.col("loaded_at") < F.lit(first_run).cast("timestamp")))
+    run_refresh(known, brand_map, hierarchy, params, layout)
+    return revise_refresh(delivery, brand_map, hierarchy, params, layout)[1]
 
 
 def fiscal_quarters(n: int = 8, first: dt.date = FISCAL_YEAR_START) -> list[dict[str, str]]:
@@ -588,3 +673,78 @@ def refresh_report_summary(spark: SparkSession, tables_dir: str, out_root: str |
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("refresh_qtr", "status", "check").agg(F.count(F.lit(1)).alias("rows"))
+
+
+SERIES_COLUMNS = ("product_code_brand_name", "media_channel")
+
+
+def media_series(delivery: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Impressions of every brand and media channel for every week from ``start`` to ``end``.
+
+    A series is a pair found in the period (NULL equals NULL). Each gets one empty
+    row for every week, and these are summed up together with what was delivered,
+    so gaps need no join.
+    """
+    rows = D.delivery_period_rows(delivery, start, end).select(
+        *[strip_unicode(F.col(c)).alias(c) for c in SERIES_COLUMNS],
+        F.floor(F.datediff("bda_start_week", F.lit(start)) / 7).cast("int").alias("week"),
+        F.coalesce("impressions", F.lit(0)).alias("impressions"),
+    )
+    delivered = rows.groupBy(*SERIES_COLUMNS, "week").agg(F.sum("impressions").alias("impressions"))
+    weeks = F.sequence(F.lit(0), F.lit(((end - start).days + 1) // 7 - 1))
+    calendar = rows.select(*SERIES_COLUMNS).distinct().select(
+        *SERIES_COLUMNS, F.explode(weeks).alias("week"), F.lit(0).cast("bigint").alias("impressions"))
+    first_day = F.date_add(F.lit(start), F.col("week") * 7)
+    return delivered.unionByName(calendar).groupBy(*SERIES_COLUMNS, "week").agg(F.sum("impressions").alias("impressions")).select(
+        *SERIES_COLUMNS, first_day.alias("week_start"), F.date_add(first_day, 6).alias("week_end"), "impressions")
+
+
+def weekly_media_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None, start: str = WHOLE_SPAN[0],
+                        end: str = WHOLE_SPAN[1]) -> DataFrame:
+    """Write the gap-free weekly series of every brand and media channel, sorted by both and week, for media models."""
+    series = media_series(read_table(spark, tables_dir, "ad_delivery"), dt.date.fromisoformat(start), dt.date.fromisoformat(end))
+    path = out_dir or fresh_folder(spark, "weekly_media_series")
+    sort_by_keys(series, [*SERIES_COLUMNS, "week_start"]).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(series.schema).parquet(path)
+
+
+# Both periods come from one scan: each row says which of them it belongs to.
+PERIOD_COMPARISON_QUERY = """
+WITH delivered AS (
+    SELECT translate(upper(btrim(dma, :spaces)), '/,', '--') AS market,
+           btrim(media_channel, :spaces) AS media_channel,
+           CASE WHEN bda_start_week >= :start AND bda_end_week <= :end THEN 1 ELSE 0 END AS current,
+           CASE WHEN bda_start_week >= :previous_start AND bda_end_week <= :previous_end THEN 1 ELSE 0 END AS previous,
+           coalesce(impressions, 0) AS impressions
+    FROM {delivery}
+    WHERE bda_start_week >= least(:start, :previous_start) AND bda_end_week <= greatest(:end, :previous_end)
+      AND endswith(brand, :agency) AND NOT contains(buy, 'BidManager') AND NOT contains(buy, 'DART')
+), compared AS (
+    SELECT market, media_channel, sum(current * impressions) AS impressions, sum(previous * impressions) AS previous_impressions
+    FROM delivered
+    WHERE current + previous > 0
+    GROUP BY market, media_channel
+)
+SELECT *, impressions - previous_impressions AS change,
+       try_divide(CAST(impressions - previous_impressions AS DOUBLE), CAST(previous_impressions AS DOUBLE)) AS change_ratio
+FROM compared
+"""
+
+
+def compare_periods(delivery: DataFrame, start: str, end: str, previous_start: str, previous_end: str) -> DataFrame:
+    """Impressions by market and media channel in two periods, with the change from the previous one."""
+    dates = {"start": start, "end": end, "previous_start": previous_start, "previous_end": previous_end}
+    return scan_query(
+        delivery.sparkSession, PERIOD_COMPARISON_QUERY,
+        {**{name: dt.date.fromisoformat(day) for name, day in dates.items()}, "spaces": UNICODE_WHITESPACE, "agency": D.AGENCY_BRAND_SUFFIX},
+        {"delivery": delivery},
+    )
+
+
+def quarter_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None = None, start: str = "2023-10-02", end: str = "2023-12-31",
+                       previous_start: str = "2023-07-03", previous_end: str = "2023-10-01") -> DataFrame:
+    """Write a headed sheet comparing a quarter's impressions with the previous quarter's, and return it as read back."""
+    compared = compare_periods(read_table(spark, tables_dir, "ad_delivery"), start, end, previous_start, previous_end)
+    path = out_dir or fresh_folder(spark, "quarter_comparison")
+    sink_csv(compared, path)
+    return scan_csv(spark, path, schema=compared.schema, keep_empty_strings=True)

@@ -82,6 +82,13 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, in one step that other sessions see whole or not at all."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.mkdirs(hpath):
+        raise OSError(f"cannot make {path}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that :func:`fresh_folder` named in this run; any other path is refused."""
     if folder not in _made:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.clean import q
+from tablewright.operators.clean import q, trimmed_names
 
 # Tokens a spreadsheet tool reads as missing in a text file.
 MISSING_TOKENS = (
@@ -107,6 +107,34 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return _reader(spark, encoding, keep_empty_strings).schema(schema).csv(path)
 
 
+class UnexpectedHeader(ValueError):
+    """Raised when a delivered file lacks an expected column."""
+
+
+def scan_delivered_csv(spark: SparkSession, path: str, expected: Sequence[str], tokens: Iterable[str] = MISSING_TOKENS,
+                       line_breaks: bool = True) -> DataFrame:
+    """Read the expected columns of a delivered file as text, with its header checked before any row is parsed.
+
+    Whitespace around header names is no part of them. Names that are equal
+    without it (whatever their case) and missing columns are errors, instead of
+    columns that read as another one or as NULL; so is a part file with another
+    header. A cell whose whole text, padding included, is a missing-value token is
+    NULL. Without ``line_breaks`` inside cells a large file is read in parallel.
+    """
+    reader = _reader(spark).option("multiLine", str(line_breaks).lower())
+    first = reader.option("header", "false").csv(path).first()
+    if first is None:
+        raise UnexpectedHeader(f"no header in {path}")
+    delivered = ["" if name is None else name for name in first]
+    named = trimmed_names(delivered)
+    missing = [c for c in expected if c not in named]
+    if missing:
+        raise UnexpectedHeader(f"{path} lacks {missing}; it has {named}")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in delivered])
+    rows = reader.option("header", "true").option("enforceSchema", "false").schema(schema).csv(path)
+    return null_missing_tokens(rows.toDF(*named).select(*[q(c) for c in expected]), tokens)
+
+
 def scan_csv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                      missing_tokens: Iterable[str] | None = MISSING_TOKENS) -> DataFrame:
     """Read a headed text file in a given encoding, all columns as text.
