@@ -137,6 +137,33 @@ def county_weights(prevalence: DataFrame, names: DataFrame, positions: DataFrame
     return joined.groupBy("State", "County").agg(*aggs)
 
 
+def top_conditions(prevalence: DataFrame) -> DataFrame:
+    """``State, County, condition, prevalence``: the condition with the highest value in each row, all of them at a tie.
+
+    A row without values has none.
+    """
+    conditions = [c for c in prevalence.columns if c not in ("State", "County")]
+    highest = F.array_max(F.array(*[q(c) for c in conditions]))
+    named = F.array(*[F.struct(F.lit(c).alias("condition"), q(c).alias("prevalence")) for c in conditions])
+    top = F.filter(named, lambda c: c["prevalence"] == F.col("__highest"))
+    return prevalence.withColumn("__highest", highest).select("State", "County", F.explode(top).alias("__top")).select(
+        "State", "County", "__top.condition", "__top.prevalence")
+
+
+def covered_conditions(benefits: DataFrame, names: DataFrame, positions: DataFrame, programs: Sequence[Program]) -> DataFrame:
+    """``bid_id, conditions``: what any benefit row of a plan covers in any of the programs.
+
+    A position covers every condition that its program's sheet maps it to.
+    """
+    set_positions = [
+        F.when(mask_set(p.normalized(), i) == 1, F.struct(F.lit(p.sheet).alias("sheet"), F.lit(i).alias("position")))
+        for p in programs for i in range(1, p.width + 1)
+    ]
+    flags = benefits.select("bid_id", F.explode(F.array_compact(F.array(*set_positions))).alias("flag")).select("bid_id", "flag.*").distinct()
+    mapped = flags.join(F.broadcast(position_conditions(names, positions)), ["sheet", "position"])
+    return mapped.groupBy("bid_id").agg(F.collect_set("condition").alias("conditions"))
+
+
 def benefit_scores(landscape: DataFrame, benefits: DataFrame, prevalence: DataFrame, names: DataFrame,
                    positions: DataFrame, programs: Sequence[Program], year: int | None = None,
                    strict: bool = True) -> DataFrame:

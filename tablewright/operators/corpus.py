@@ -84,6 +84,33 @@ def header_stamp(content: Column, style: Column, notice: str) -> tuple[Column, C
     return F.when(status == "stamped", F.concat(header, content)).otherwise(content), status
 
 
+def header_update(content: Column, style: Column, notice: str, outdated: Sequence[str]) -> tuple[Column, Column]:
+    """(new content, status) of a text file that should start with one header, the current one.
+
+    All current and outdated headers at the start are taken away, however many
+    are stacked, and the current one goes before the rest, which is kept byte for
+    byte. The status is ``unchanged``, ``updated`` (headers were there, but not
+    just the current one), ``stamped`` (none was there) or ``error`` (no header
+    form, or no content).
+    """
+    header = header_for(style, notice)
+    headers = [header_for(style, n) for n in (notice, *outdated)]
+    quoted = [F.concat(F.lit(r"\Q"), h, F.lit(r"\E")) for h in headers]
+    # A possessive group is matched in a loop, so any number of headers fits.
+    rest = F.regexp_replace(content, F.concat(F.lit(r"\A(?:"), F.concat_ws("|", *quoted), F.lit(")*+")), F.lit(""))
+    updated = F.concat(header, rest)
+    started = F.lit(False)
+    for h in headers:
+        started = started | F.startswith(content, h)
+    status = (
+        F.when(content.isNull() | header.isNull(), F.lit("error"))
+        .when(content == updated, F.lit("unchanged"))
+        .when(started, F.lit("updated"))
+        .otherwise(F.lit("stamped"))
+    )
+    return F.when(status.isin("updated", "stamped"), updated).otherwise(content), status
+
+
 def notebook_stamp(content: Column, notice: str) -> tuple[Column, Column]:
     """(new content, status) of a notebook given as JSON text.
 
@@ -123,6 +150,15 @@ def stamp_header(files: DataFrame, notice: str) -> DataFrame:
     return files.select("path", content.alias("content"), status.alias("status"))
 
 
+def update_headers(files: DataFrame, notice: str, outdated: Sequence[str]) -> DataFrame:
+    """Put the current notice in place of current and outdated ones at the start of text files (``path, content, style``).
+
+    Returns ``path, content, status``.
+    """
+    content, status = header_update(F.col("content"), F.col("style"), notice, outdated)
+    return files.select("path", content.alias("content"), status.alias("status"))
+
+
 def stamp_notebook_metadata(files: DataFrame, notice: str) -> DataFrame:
     """Record the notice as ``metadata.license`` in notebooks lacking the key.
 

@@ -8,7 +8,7 @@ casts, :mod:`tablewright.operators.quality` reports violations and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -223,6 +223,42 @@ def assign_sequence(df: DataFrame, order_by: Sequence[str], id_col: str, group_b
     ).drop("__pid", "__local", "__offset")
 
 
+def check_constraints(rows: DataFrame, table: DeclaredTable, parents: Mapping[str, tuple[str, DataFrame]] | None = None) -> DataFrame:
+    """Distinct rows with ``reasons``, the declared constraints that each breaks, in this order.
+
+    ``null_key``: a part of the primary key is NULL. ``repeated_key``: another row
+    has the same key; all of them are refused, as none is known to be right.
+    ``null_value``: another column declared NOT NULL is NULL. ``too_long``: a text
+    has more characters than declared. ``unknown_<noun>``: a reference that is not
+    NULL has no row in its parent table; ``parents`` gives the noun and the loaded
+    rows by the parent's declared name, so what points to a refused row is refused too.
+    """
+    rows = rows.dropDuplicates()
+    keys = [q(k) for k in table.primary_key]
+    null_key = F.greatest(*[k.isNull() for k in keys], F.lit(False))
+    # Few keys repeat, so the rows meet a small table, whatever their number.
+    repeated = rows.where(~null_key).groupBy(*[k.alias(f"__{name}") for k, name in zip(keys, table.primary_key)]).agg(
+        F.count(F.lit(1)).alias("__rows")).where("__rows > 1")
+    found = rows.join(repeated, [k == q(f"__{name}") for k, name in zip(keys, table.primary_key)], "left")
+    rules = table.length_rules()
+    missing = [q(c.name).isNull() for c in table.columns if c.not_null and c.name not in table.primary_key]
+    too_long = [F.char_length(q(r.column)) > r.max_length for r in rules if r.max_length is not None]
+
+    def any_of(tests: Sequence[Column]) -> Column:
+        return F.greatest(*[F.coalesce(t, F.lit(False)) for t in tests], F.lit(False), F.lit(False))
+
+    reasons = [
+        F.when(null_key, "null_key"), F.when(F.col("__rows").isNotNull(), "repeated_key"),
+        F.when(any_of(missing), "null_value"), F.when(any_of(too_long), "too_long"),
+    ]
+    for number, (column, parent, parent_key) in enumerate(table.foreign_keys):
+        noun, loaded = (parents or {})[parent]
+        known = loaded.select(q(parent_key).alias(f"__known{number}")).distinct()
+        found = found.join(known, q(column) == F.col(f"__known{number}"), "left")
+        reasons.append(F.when(q(column).isNotNull() & F.col(f"__known{number}").isNull(), f"unknown_{noun}"))
+    return found.select(*[q(c) for c in rows.columns], F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
 def conform_schema(df: DataFrame, table: str | DeclaredTable, keep: Sequence[str] = ()) -> DataFrame:
     """Order, convert and NULL-fill ``df`` to a declared table, given by name or declaration.
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.masks import VALID_MASK_PATTERN, mask_flags
-from tablewright.operators.benefits import SSBCI, UF, VBID, Program, benefit_scores, county_weights
+from tablewright.functions.text import strip_unicode
+from tablewright.operators.benefits import SSBCI, UF, VBID, Program, benefit_scores, county_weights, covered_conditions, top_conditions
 from tablewright.operators.benefits import plan_flag_totals as _plan_flag_totals
 from tablewright.operators.benefits import prevalence_long as _prevalence_long
 from tablewright.operators.benefits import program_table
-from tablewright.operators.clean import q
+from tablewright.operators.clean import fill_nulls, q
 from tablewright.operators.relational import duplicate_key_rows, top_rank_per_group
+from tablewright.operators.schema import ENROLLMENT_TRENDS, conform_table
 from tablewright.session import fresh_folder
 from tablewright.sources.csv import retype_via_csv, scan_csv, sink_csv
 from tablewright.sources.tables import MASK_COLUMNS, read_prevalence, read_table
@@ -265,3 +267,82 @@ def plan_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("Year").over(w).alias("previous_year"),
         F.lag("score").over(w).alias("previous_score"),
     ).withColumn("change", F.col("score") - F.col("previous_score"))
+
+
+def coverage_gaps(landscape: DataFrame, benefits: DataFrame, prevalence: DataFrame, names: DataFrame,
+                  positions: DataFrame) -> DataFrame:
+    """Counties and top conditions that no offered plan covers, from one year's landscape and benefits.
+
+    Conditions that share a county's highest prevalence count each. A plan covers
+    a condition if any of its programs does; a county without plans is a gap.
+    """
+    covered = covered_conditions(benefits, names, positions, [SSBCI, UF, VBID])
+    offered = landscape.select("State", "County", F.col("key_segment1").alias("bid_id")).distinct()
+    top = top_conditions(prevalence).distinct()
+    plans = offered.join(covered, "bid_id", "left").join(top, ["State", "County"]).groupBy("State", "County", "condition").agg(
+        F.count(F.lit(1)).alias("plans"), F.count_if(F.array_contains("conditions", F.col("condition"))).alias("covering"))
+    return top.join(plans, ["State", "County", "condition"], "left").where(F.coalesce("covering", F.lit(0)) == 0).select(
+        "State", "County", "condition", "prevalence", F.coalesce("plans", F.lit(0)).cast("bigint").alias("plans"))
+
+
+def plan_coverage_gaps(spark: SparkSession, tables_dir: str, year: int = SCORE_YEAR) -> DataFrame:
+    """Counties where no plan offered in the year covers the county's most prevalent condition."""
+    land, bens, *conditions = _inputs(spark, tables_dir)
+    return coverage_gaps(land.where(F.col("Year") == year), bens.where(F.col("Year") == year), *conditions)
+
+
+def latest_enrollment(conformed: DataFrame) -> DataFrame:
+    """Per plan, county and year: the latest month, its highest enrollment and its first parent organization.
+
+    Only months written as YYYY-MM count. Repeated rows never add up.
+    """
+    keys = ["Key_Cp_Id", "State", "County", "Year"]
+    monthly = conformed.where(F.col("Month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")).groupBy(*keys, "Month").agg(
+        F.max("enrollments").alias("enrollments"), F.min("Parent_Organization").alias("Parent_Organization"))
+    latest = monthly.groupBy(*keys).agg(F.max_by(F.struct("Month", "enrollments", "Parent_Organization"), "Month").alias("last"))
+    return latest.select(*keys, F.to_date(F.concat("last.Month", F.lit("-01"))).alias("latest_month"), "last.enrollments",
+                         "last.Parent_Organization")
+
+
+def plan_model_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table that plan models train on: three benefit scores and the latest enrollment per plan, county and year.
+
+    Missing numbers become 0 and missing texts '0'; the month stays NULL where a plan has no enrollment.
+    """
+    programs = [SSBCI, UF, VBID]
+    scores = benefit_scores(*_inputs(spark, tables_dir), programs).select(
+        "State", "County", "bid_id", "Year", *[F.col(f"{p.name}_score").alias(p.score) for p in programs])
+    latest = latest_enrollment(conform_table(read_table(spark, tables_dir, "enrollment_trends"), ENROLLMENT_TRENDS))
+    # A plan id is the enrollment key and a segment: H1234_020_0.
+    keyed = scores.withColumn("Key_Cp_Id", F.regexp_replace("bid_id", r"_[^_]*\z", ""))
+    table = fill_nulls(keyed.join(latest, ["Key_Cp_Id", "State", "County", "Year"], "left").select(
+        *scores.columns, "latest_month", "enrollments", "Parent_Organization"))
+    path = out_dir or fresh_folder(spark, "plan_model_table")
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def service_area_changes(landscape: DataFrame) -> DataFrame:
+    """Counties that each plan entered or left between neighbouring years, for all years in one pass.
+
+    Every offer counts for its own year and as the year before of the next one.
+    Years without the year before in the table have no changes.
+    """
+    offers = landscape.select(strip_unicode(q("State")).alias("State"), strip_unicode(q("County")).alias("County"), "key_segment1", "Year")
+    # A handful of years, whatever the size of the table.
+    years = offers.select("Year").distinct()
+    compared = years.join(years.select((F.col("Year") + 1).alias("Year")), "Year")
+    sides = offers.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("earlier")).select(
+        "State", "County", "key_segment1", (F.col("Year") + F.col("earlier")).alias("Year"), "earlier")
+    # Dealt out by plan and year once, for the counties and for the plan as a whole.
+    dealt = sides.join(F.broadcast(compared), "Year").repartition("key_segment1", "Year")
+    counties = dealt.groupBy("State", "County", "key_segment1", "Year").agg(
+        F.min("earlier").alias("first"), F.max("earlier").alias("last"))
+    plan = Window.partitionBy("key_segment1", "Year")
+    return counties.withColumn("whole_plan", F.min("first").over(plan) == F.max("last").over(plan)).where("first = last").select(
+        "State", "County", "key_segment1", "Year", F.when(F.col("first") == 0, "entered").otherwise("left").alias("change"), "whole_plan")
+
+
+def plan_service_area_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties that each plan entered or left from one landscape year to the next."""
+    return service_area_changes(read_table(spark, tables_dir, "plan_landscape"))

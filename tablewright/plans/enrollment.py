@@ -13,9 +13,11 @@ from tablewright.operators.schema import (
     CLIENT_ORG_DETAILS,
     ENROLLMENT_TRENDS,
     USER_DETAILS,
+    DeclaredTable,
     assign_sequence,
     cast_failure_array,
     cast_failures,
+    check_constraints,
     conform_table,
     conformed_columns,
 )
@@ -386,3 +388,60 @@ def enrollment_month_over_month(spark: SparkSession, tables_dir: str) -> DataFra
         F.lag("Month").over(w).alias("previous_month"),
         F.lag("enrollments").over(w).alias("previous_enrollments"),
     ).withColumn("change", F.col("enrollments") - F.col("previous_enrollments"))
+
+
+def guarded_load(rows: DataFrame, table: DeclaredTable, folder: str,
+                 parents: dict[str, tuple[str, DataFrame]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load the rows that keep every declared constraint; quarantine the others whole, with their reasons.
+
+    Writes ``<folder>/table`` (declared columns and types) and
+    ``<folder>/quarantine``. Returns both as written.
+    """
+    spark = rows.sparkSession
+    typed = conform_table(rows, table)
+    checked = check_constraints(typed, table, parents)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(f"{folder}/table")
+    checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    return (spark.read.schema(table.spark_schema()).parquet(f"{folder}/table"),
+            spark.read.schema(checked.schema).parquet(f"{folder}/quarantine"))
+
+
+def constraint_guarded_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load clients and users, refusing rows that break a declared constraint; one row per input row says why.
+
+    Users are checked against the clients that were loaded, so users of a refused
+    client are refused too.
+    """
+    base = out_dir or fresh_folder(spark, "constraint_guarded_load")
+    clients = guarded_load(read_table(spark, tables_dir, "client_org_details"), CLIENT_ORG_DETAILS, f"{base}/clients")
+    users = guarded_load(read_table(spark, tables_dir, "user_details"), USER_DETAILS, f"{base}/users",
+                         {CLIENT_ORG_DETAILS.name: ("client", clients[0])})
+    none = F.array().cast("array<string>")
+    parts = [
+        rows.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key"), F.lit(loaded).alias("loaded"),
+                    (none if loaded else F.col("reasons")).alias("reasons"))
+        for name, key, both in (("client_org_details", "ClientID", clients), ("user_details", "UserId", users))
+        for rows, loaded in zip(both, (True, False))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+def market_share(conformed: DataFrame) -> DataFrame:
+    """Each parent organization's enrollment, share and rank within its state and month.
+
+    The facts are summed up by organization first, so a window holds one row for
+    each organization, however large the state.
+    """
+    sums = conformed.dropDuplicates().groupBy("State", "Month", "Parent_Organization").agg(
+        F.sum(F.coalesce("enrollments", F.lit(0.0))).alias("enrollments"), F.count_if(F.col("enrollments").isNull()).alias("missing_rows"))
+    market = Window.partitionBy("State", "Month")
+    total = F.sum("enrollments").over(market)
+    return sums.withColumns({
+        "share": F.when(total != 0, F.col("enrollments") / total),
+        "rank": F.rank().over(market.orderBy(F.desc("enrollments"))),
+    })
+
+
+def enrollment_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parent organization's enrollment, share and rank per state and month; suppressed counts add nothing."""
+    return market_share(conform_enrollment(_raw(spark, tables_dir)))

@@ -122,13 +122,13 @@ def write_file_corpus(files: DataFrame, root: str) -> int:
     """Write each (path, content) row as a UTF-8 file at ``root/path``; returns the count.
 
     Writes happen on the executors, each task writing its own rows. Of rows
-    with a ``status``, as stamping returns them, only the stamped ones are
-    written. A row without content never is, so a file that could not be read
+    with a ``status``, as stamping returns them, only the stamped and updated
+    ones are written. A row without content never is, so a file that could not be read
     as text keeps its bytes.
     """
     files = files.where("content IS NOT NULL")
     if "status" in files.columns:
-        files = files.where("status = 'stamped'")
+        files = files.where("status IN ('stamped', 'updated')")
     spark = files.sparkSession
     root_uri = qualified(spark, root)
     written = files.select("path", "content").mapInArrow(_write_batches(root_uri), "path string")
