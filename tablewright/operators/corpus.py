@@ -9,8 +9,11 @@ stays local to its row and never fails the job.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,34 +114,82 @@ def header_update(content: Column, style: Column, notice: str, outdated: Sequenc
     return F.when(status.isin("updated", "stamped"), updated).otherwise(content), status
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+# Numbers are left as text: only their place matters here, and none is too long or too large.
+_JSON = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_no_constant)
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _object_values(text: str) -> dict[str, tuple[int, Any]]:
+    """Where each value of the JSON object that is ``text`` starts, and the value; of equal keys the last counts."""
+    def after_space(at: int) -> int:
+        return _JSON_SPACE.match(text, at).end()
+
+    found: dict[str, tuple[int, Any]] = {}
+    at = after_space(0)
+    if text[at:at + 1] != "{":
+        raise ValueError("not an object")
+    at = after_space(at + 1)
+    while text[at:at + 1] != "}" or found:
+        if text[at:at + 1] != '"':
+            raise ValueError("no key")
+        key, at = _JSON.raw_decode(text, at)
+        at = after_space(at)
+        if text[at:at + 1] != ":":
+            raise ValueError("no value")
+        start = after_space(at + 1)
+        value, at = _JSON.raw_decode(text, start)
+        found[key] = (start, value)
+        at = after_space(at)
+        if text[at:at + 1] == "}":
+            break
+        if text[at:at + 1] != ",":
+            raise ValueError("no comma")
+        at = after_space(at + 1)
+    if after_space(at + 1) != len(text):
+        raise ValueError("text after the object")
+    return found
+
+
+def stamp_notebook(text: str | None, notice: str) -> tuple[str | None, str]:
+    """(new content, status) of one notebook: the notice is put into its text as ``metadata.license``.
+
+    Every other character stays, so numbers, repeated keys and layout are as written.
+    """
+    try:
+        found = _object_values(text or "")
+    except (ValueError, RecursionError):
+        return text, "error"
+    entry = f'"license": {json.dumps(notice)}'
+    if "metadata" not in found:
+        start, value, entry = text.index("{"), found, f'"metadata": {{{entry}}}'
+    else:
+        start, value = found["metadata"]
+    if not isinstance(value, dict):
+        return text, "error"
+    if value is not found and "license" in value:
+        return text, "unchanged"
+    return f"{text[:start + 1]}{entry}{', ' if value else ''}{text[start + 1:]}", "stamped"
+
+
 def notebook_stamp(content: Column, notice: str) -> tuple[Column, Column]:
     """(new content, status) of a notebook given as JSON text.
 
-    Parsing uses Spark's VARIANT type, so notebooks stay on the JVM. Invalid
-    JSON, a top level that is not an object, or a metadata value that is not
-    an object is an error. Any existing ``license`` key, even a null one,
-    leaves the notebook unchanged. Rewritten JSON is compact and may reorder
-    keys; its parsed value is the input's plus the new key.
+    Invalid JSON, a top level that is not an object, or a metadata value that is
+    not an object is an error. Any existing ``license`` key, even a null one,
+    leaves the notebook unchanged. Finding the place for the key takes a JSON
+    parser that keeps track of it, so notebooks, and no other rows' contents, go
+    through Python in Arrow batches.
     """
-    doc = F.try_parse_json(content)
-    top = F.try_variant_get(doc, "$", "map<string,variant>")
-    meta = F.try_variant_get(doc, "$.metadata", "map<string,variant>")
-    meta_present = F.map_contains_key(top, F.lit("metadata"))
-    new_meta = F.map_concat(
-        F.coalesce(meta, F.create_map().cast("map<string,variant>")),
-        F.create_map(F.lit("license"), F.parse_json(F.lit(json.dumps(notice)))),
-    )
-    new_top = F.map_concat(
-        F.map_filter(top, lambda k, v: k != F.lit("metadata")),
-        F.create_map(F.lit("metadata"), F.to_variant_object(new_meta)),
-    )
-    status = (
-        F.when(doc.isNull() | top.isNull(), F.lit("error"))
-        .when(meta_present & meta.isNull(), F.lit("error"))
-        .when(meta_present & F.map_contains_key(meta, F.lit("license")), F.lit("unchanged"))
-        .otherwise(F.lit("stamped"))
-    )
-    return F.when(status == "stamped", F.to_json(new_top)).otherwise(content), status
+    @F.pandas_udf("content string, status string")
+    def stamp(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([stamp_notebook(text, notice) for text in texts], columns=["content", "status"])
+
+    stamped = stamp(content)
+    return stamped["content"], stamped["status"]
 
 
 def stamp_header(files: DataFrame, notice: str) -> DataFrame:
@@ -174,7 +225,7 @@ def stamp_corpus(files: DataFrame, notice: str, styles: Sequence[tuple[str, str]
     routed = classify_files(files, styles, skip)
     route = F.col("route")
     t_content, t_status = header_stamp(F.col("content"), F.col("style"), notice)
-    n_content, n_status = notebook_stamp(F.col("content"), notice)
+    n_content, n_status = notebook_stamp(F.when(route == "notebook", F.col("content")), notice)
     return routed.select(
         "path",
         F.when(route == "text", t_content).when(route == "notebook", n_content)

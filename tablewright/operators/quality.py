@@ -83,18 +83,16 @@ def report_exceptions(df: DataFrame, marker: str, cols: Sequence[str]) -> DataFr
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], count_col: str = "occurrences") -> DataFrame:
     """Rows whose key has a NULL part or occurs in two or more rows."""
-    w = df.groupBy(*[q(k).alias(f"__p_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(count_col))
+    # Counts are filtered first, so that only keys in violation meet the rows.
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(f"`__p_{k}`").isNull()
+    counts = df.groupBy(*[q(k).alias(f"__p_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(count_col)).where(
+        any_null | (F.col(count_col) > 1))
     cond = F.lit(True)
     for k in keys:
         cond = cond & q(k).eqNullSafe(F.col(f"`__p_{k}`"))
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | q(k).isNull()
-    return (
-        df.join(w, cond, "inner")
-        .where(any_null | (F.col(count_col) > 1))
-        .drop(*[f"__p_{k}" for k in keys])
-    )
+    return df.join(counts, cond, "inner").drop(*[f"__p_{k}" for k in keys])
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:

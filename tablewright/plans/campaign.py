@@ -106,15 +106,13 @@ def null_product_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multiple_buy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions of campaigns with several buys, by campaign, product and buy."""
-    delivery = read_table(spark, tables_dir, "ad_delivery")
-    extract = D.extract_period_impressions(delivery, *CHECK_PERIOD)
+    extract = _check_extract(spark, tables_dir)
     return D.multiple_buy_report(D.clean_delivery(extract), D.campaign_buy_counts(extract))
 
 
 def multiple_campaign_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions of buys shared by several campaigns, by campaign, product and buy."""
-    delivery = read_table(spark, tables_dir, "ad_delivery")
-    extract = D.extract_period_impressions(delivery, *CHECK_PERIOD)
+    extract = _check_extract(spark, tables_dir)
     return D.multiple_campaign_report(D.clean_delivery(extract), D.buy_campaign_counts(extract))
 
 
@@ -163,10 +161,9 @@ def quality_gate(spark: SparkSession, tables_dir: str, start: str = CHECK_PERIOD
     Each check contributes one row per failure (the empty-extract check one
     row when the extract is empty; the unmapped check one per distinct code).
     """
-    delivery, brand_map, _ = _tables(spark, tables_dir)
-    extract = D.extract_period_impressions(delivery, start, end)
+    extract = _check_extract(spark, tables_dir, start, end)
     clean = D.clean_delivery(extract)
-    cmap = D.clean_brand_map(brand_map)
+    cmap = _clean_map(spark, tables_dir)
     empty = _count(extract).where(F.col("n") == 0)
     return check_gate({
         "not_empty": (empty, "stop"),
@@ -305,6 +302,24 @@ def period_extracts(delivery: DataFrame, periods: list[tuple[str, str, str]]) ->
     )
 
 
+def stored_extracts(delivery: DataFrame, periods: list[tuple[str, str, str]]) -> DataFrame:
+    """The extracts of :func:`period_extracts`, written to the shared folder with one part for each period.
+
+    Whatever is computed from them afterwards reads the parts it needs, and the
+    delivery table is scanned once.
+    """
+    found = period_extracts(delivery, periods)
+    folder = fresh_folder(delivery.sparkSession, "period_extracts")
+    found.write.partitionBy("refresh_qtr").parquet(folder)
+    return delivery.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def _check_extract(spark: SparkSession, tables_dir: str, start: str = CHECK_PERIOD[0], end: str = CHECK_PERIOD[1]) -> DataFrame:
+    """The stored extract of one period, for reports that need it more than once."""
+    delivery = read_table(spark, tables_dir, "ad_delivery")
+    return stored_extracts(delivery, [(start, end, "period")]).drop("refresh_qtr")
+
+
 def _per_period(df: DataFrame, check: str) -> DataFrame:
     return df.groupBy("refresh_qtr").agg(F.count(F.lit(1)).alias("n")).select("refresh_qtr", F.lit(check).alias("check"), "n")
 
@@ -364,12 +379,8 @@ def check_refreshes(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFr
     published table reads only the part it needs.
     """
     periods = [_validate(p) for p in params_list]
-    spark = delivery.sparkSession
     run_id = uuid.uuid4().hex[:12]
-    found = period_extracts(delivery, periods)
-    folder = fresh_folder(spark, "period_extracts")
-    found.write.partitionBy("refresh_qtr").parquet(folder)
-    extracts = spark.read.schema(found.schema).parquet(folder)
+    extracts = stored_extracts(delivery, periods)
     cmap = D.clean_brand_map(brand_map)
     brand_lookup = D.dedupe_brand_map(cmap)
     counts = gate_counts(extracts, cmap)
@@ -584,44 +595,38 @@ def publish_weekly_once(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def impressions_reconciliation(spark: SparkSession, tables_dir: str, quarters: int = 8) -> DataFrame:
-    """Per fiscal quarter: where the extract's impressions go on their way to publication.
-
-    extract = weekly + lost, where ``lost`` are impressions of rows dropped
-    for a NULL grouping column; published = weekly + repeated, where
-    ``repeated`` are impressions counted again because a campaign has
-    several hierarchy rows. ``balanced`` checks both identities. Brand-map
-    repeats would add rows too; the refresh refuses to publish those.
-    All quarters come from one scan and one grouped aggregation per stage.
+    """Per fiscal quarter: where the extract's impressions go on their way to publication."""
+    return reconcile_impressions(*_tables(spark, tables_dir), fiscal_quarters(quarters))
+
+
+def reconcile_impressions(delivery: DataFrame, brand_map: DataFrame, hierarchy: DataFrame, params_list: list[Mapping[str, str]]) -> DataFrame:
+    """Follow each period's impressions from the extract to the rows that would be published.
+
+    ``extract_impressions`` are summed before anything is joined;
+    ``weekly_impressions`` and ``lost_impressions`` (rows with a NULL grouping
+    column) after the brand join; ``repeated_impressions`` are counted again
+    because a campaign has several hierarchy rows. ``balanced`` tells whether
+    weekly and lost ones add up to the extract: they do not where a repeated
+    brand code multiplies rows, which the refresh refuses to publish.
     """
-    delivery, brand_map, hierarchy = _tables(spark, tables_dir)
-    periods = [_validate(p) for p in fiscal_quarters(quarters)]
-    extracts = period_extracts(delivery, periods)
+    extracts = stored_extracts(delivery, [_validate(p) for p in params_list])
+    impressions = F.coalesce(F.col("impressions"), F.lit(0))
+    nothing = F.lit(0).cast("bigint")
     lookup = D.dedupe_brand_map(D.clean_brand_map(brand_map))
-    enriched = D.format_markets(D.attach_brands(D.clean_delivery(extracts), lookup))
-    imp = F.coalesce(F.col("impressions"), F.lit(0))
-    stage1 = enriched.groupBy("refresh_qtr").agg(
-        F.sum(imp).alias("extract_impressions"),
-        F.sum(F.when(D.null_count(D.WEEKLY_GROUP_COLUMNS) > 0, imp).otherwise(F.lit(0))).alias("lost_impressions"),
-    )
-    per_campaign = D.clean_hierarchy(hierarchy).groupBy(F.col("campaign_id").alias("__cid")).agg(
-        F.count(F.lit(1)).alias("__h")
-    )
-    kept = enriched.where(D.null_count(D.WEEKLY_GROUP_COLUMNS) == 0).select("refresh_qtr", "campaign_id", imp.alias("imp"))
-    stage2 = kept.join(per_campaign, F.col("campaign_id").eqNullSafe(F.col("__cid")), "left").groupBy("refresh_qtr").agg(
-        F.sum("imp").alias("weekly_impressions"),
-        F.sum(F.col("imp") * (F.coalesce(F.col("__h"), F.lit(1)) - 1)).alias("repeated_impressions"),
-    )
-    out = stage1.join(stage2, "refresh_qtr", "left").select(
-        "refresh_qtr",
-        F.col("extract_impressions").cast("bigint").alias("extract_impressions"),
-        F.coalesce(F.col("weekly_impressions"), F.lit(0)).cast("bigint").alias("weekly_impressions"),
-        F.col("lost_impressions").cast("bigint").alias("lost_impressions"),
-        F.coalesce(F.col("repeated_impressions"), F.lit(0)).cast("bigint").alias("repeated_impressions"),
-    )
-    out = out.withColumn("published_impressions", F.col("weekly_impressions") + F.col("repeated_impressions"))
-    return out.withColumn(
-        "balanced", F.col("extract_impressions") == F.col("weekly_impressions") + F.col("lost_impressions")
-    )
+    per_campaign = D.clean_hierarchy(hierarchy).groupBy(F.col("campaign_id").alias("__cid")).agg(F.count(F.lit(1)).alias("__h"))
+    # Only sums by campaign meet the hierarchy, so a campaign with most of the rows is one of them.
+    lost = D.null_count(D.WEEKLY_GROUP_COLUMNS) > 0
+    enriched = D.format_markets(D.attach_brands(D.clean_delivery(extracts), lookup)).groupBy("refresh_qtr", "campaign_id").agg(
+        F.sum(F.when(lost, impressions).otherwise(nothing)).alias("lost"), F.sum(F.when(lost, nothing).otherwise(impressions)).alias("weekly"))
+    followed = enriched.join(per_campaign, F.col("campaign_id").eqNullSafe(F.col("__cid")), "left").select(
+        "refresh_qtr", nothing.alias("extract"), "weekly", "lost", (F.col("weekly") * (F.coalesce("__h", F.lit(1)) - 1)).alias("repeated"))
+    totals = extracts.select("refresh_qtr", impressions.alias("extract"), nothing.alias("weekly"), nothing.alias("lost"), nothing.alias("repeated"))
+    return totals.unionByName(followed).groupBy("refresh_qtr").agg(
+        *[F.sum(name).alias(f"{name}_impressions") for name in ("extract", "weekly", "lost", "repeated")]
+    ).withColumns({
+        "published_impressions": F.col("weekly_impressions") + F.col("repeated_impressions"),
+        "balanced": F.col("extract_impressions") == F.col("weekly_impressions") + F.col("lost_impressions"),
+    })
 
 
 WHOLE_SPAN = ("2023-07-03", "2025-06-29")

@@ -74,19 +74,13 @@ def enrollment_length_violations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def dimension_members(conformed: DataFrame) -> DataFrame:
-    """Distinct (dimension, member, code) of every dimension; NULL names excluded."""
-    parts = []
-    for dim, (name_col, code_col) in DIMENSION_SOURCES.items():
-        code = q(code_col) if code_col else F.lit(None).cast("string")
-        parts.append(
-            conformed.where(q(name_col).isNotNull()).select(
-                F.lit(dim).alias("dimension"), q(name_col).alias("member"), code.alias("code")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """Distinct (dimension, member, code) of every dimension, from one pass over the facts; NULL names excluded."""
+    members = [
+        F.when(q(name).isNotNull(), F.struct(F.lit(dim).alias("dimension"), q(name).alias("member"),
+                                             (q(code) if code else F.lit(None).cast("string")).alias("code")))
+        for dim, (name, code) in DIMENSION_SOURCES.items()
+    ]
+    return conformed.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.*").distinct()
 
 
 def build_dimensions(conformed: DataFrame) -> DataFrame:
@@ -316,24 +310,25 @@ def load_enrollment_batches(raw: DataFrame, table_root: str, stop_after: int | N
     pending = [label for label in labels if _batch_token(label) not in done]
     if not pending:
         return []
-    # Stage the extract once, partitioned by batch, so that each batch reads
-    # only its own partition instead of scanning the whole extract again.
+    # Stage the pending batches once, a folder for each, so that each batch reads
+    # only its own rows. Folders are named by token, as a folder name cannot tell
+    # an empty batch name from a missing one; large batches spread over tasks.
     staged_path = fresh_folder(spark, "enrollment_staging")
-    raw.repartition("Load_Batch").write.mode("errorifexists").partitionBy("Load_Batch").parquet(staged_path)
-    staged = spark.read.schema(raw.schema).parquet(staged_path)
+    token = F.coalesce(F.concat(F.lit("b-"), F.lower(F.hex(F.encode("Load_Batch", "utf-8")))), F.lit("null"))
+    tokens = [_batch_token(label) for label in pending[:stop_after]]
+    tagged = raw.withColumn("batch_token", token).where(F.col("batch_token").isin(tokens))
+    tagged.hint("rebalance", F.col("batch_token")).write.mode("errorifexists").partitionBy("batch_token").parquet(staged_path)
+    staged = spark.read.schema(tagged.schema).parquet(staged_path)
     loaded: list[str] = []
-    for label in pending:
-        token = _batch_token(label)
-        if stop_after is not None and len(loaded) >= stop_after:
-            break
-        rows = staged.where(q("Load_Batch").isNull() if label is None else q("Load_Batch") == F.lit(label))
+    for name in tokens:
+        rows = staged.where(F.col("batch_token") == name)
         typed = rows.select(
             *conformed_columns(rows, ENROLLMENT_TRENDS),
             q("Load_Batch"),
             cast_failure_array(rows, ENROLLMENT_TRENDS).alias(QUARANTINE_COLUMN),
         )
-        publish_once(typed, [f"{table_root}/batches"], token)
-        loaded.append(token)
+        publish_once(typed, [f"{table_root}/batches"], name)
+        loaded.append(name)
     return loaded
 
 

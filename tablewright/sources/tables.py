@@ -127,9 +127,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """Raised when a stored table lacks a declared column."""
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table with its declared schema.
+
+    A declared column that the files do not have, because it was renamed or its
+    name is padded, is an error: Parquet would read it as all NULL.
+    """
+    path = table_path(tables_dir, name)
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in stored]
+    if missing:
+        raise MissingColumns(f"{path} lacks {missing}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,3 +121,12 @@ def test_report_summary_matches_stand_alone_reports(spark, sf_dir):
                        ("unmapped_product_code", C.unmapped_product_code_report)):
         assert summary.get(("FY24Q3", check), 0) == job(spark, sf_dir).count()
     assert summary.get(("FY24Q1", "hierarchy_exceptions"), 0) == C.hierarchy_exceptions_report(spark, sf_dir).count()
+
+
+def test_reconciliation_notices_rows_that_a_join_multiplies(spark):
+    def balance(brand):
+        row = C.reconcile_impressions(*tables(spark, delivery_rows(), brand), [PARAMS]).first()
+        return row.extract_impressions, row.weekly_impressions, row.balanced
+
+    assert balance([("P1", "One")]) == (15, 15, True)
+    assert balance([("P1", "One"), ("P1", "Two")]) == (15, 30, False)

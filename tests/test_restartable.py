@@ -5,6 +5,7 @@ import os
 import shutil
 from collections import Counter
 
+from tablewright.sources.tables import ENROLLMENT_TRENDS
 from tablewright.operators.delivery import extract_period_impressions
 from tablewright.plans import enrollment as E
 from tablewright.sources.tables import read_table
@@ -79,3 +80,10 @@ def test_late_upsert_keeps_rows_without_load_time(spark, data_root, scratch_dir)
     W.apply_late_batch(W.late_rows_extract(delivery, cut, after=True), scratch_dir, "late")
     merged = W.read_table_version(spark, scratch_dir).drop("revised")
     assert rows(merged) == rows(extract_period_impressions(delivery, *W.WHOLE_SPAN))
+
+
+def test_empty_and_missing_batch_names_stay_apart(spark, scratch_dir):
+    columns = ENROLLMENT_TRENDS.fieldNames()
+    rows = [tuple({"Load_Batch": name, "County": county}.get(c) for c in columns) for name, county in (("", "a"), (None, "b"), ("x/y=1", "c"))]
+    E.load_enrollment_batches(spark.createDataFrame(rows, ENROLLMENT_TRENDS), scratch_dir)
+    assert {(r.Load_Batch, r.County) for r in E.read_loaded_table(spark, scratch_dir).collect()} == {("", "a"), (None, "b"), ("x/y=1", "c")}
