@@ -5,11 +5,11 @@ Frequent words are ranked by their count, and a pair of neighbours becomes an
 address in the square of all ranks. That square is cut into tiles: within a
 block, a tile with many pairs is counted in a dense array, the pairs of sparse
 tiles are sorted and counted by runs. Spark adds up the blocks' counts by address.
-Frequent pairs are then ranked in turn and take the place of words, so that a pair
-and the word after it form the next, longer phrase, and so on.
+Each block then ranks the frequent pairs that it holds by their count, and these take
+the place of words: a pair and the word after it form the next, longer phrase, and so on.
 
-A block gets back only those ranks that occur in it, by a join, so no task needs
-the whole vocabulary and nothing that grows with the corpus is broadcast.
+A block gets back only the words and pairs that occur in it, so no task needs the
+whole vocabulary and nothing that grows with the corpus is broadcast.
 
 Defined results: a NULL text is empty, a NULL language is ``und``. Words are
 lower-cased (A-Z only). Repeated rows count each time. Very long texts are
@@ -147,15 +147,25 @@ def ranked(df: DataFrame, *order: Column) -> DataFrame:
     ).drop("part", "start", "at")
 
 
-def _renamed(blocks: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
-    """Blocks whose ``units`` are the ranks of phrases one word longer; -1 where that phrase is rare."""
+BLOCK_SCHEMA = "block bigint, names binary, units binary, words binary"
+ARROW_BLOCK = pa.schema([("block", pa.int64()), ("names", pa.binary()), ("units", pa.binary()), ("words", pa.binary())])
+
+
+def _renamed(blocks: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
+    """Blocks whose ``units`` stand for phrases one word longer; -1 where that phrase is rare.
+
+    A unit is the phrase's rank by frequency within the block, and ``names`` holds the id of each rank.
+    """
 
     def rename(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
-        a, b, rank = (right[name].to_numpy() for name in ("a", "b", "rank"))
+        a, b, ids, total = (right[name].to_numpy() for name in ("a", "b", "id", "total"))
         order = np.lexsort((b, a))
-        a, b, rank = a[order], b[order], rank[order]
-        for block, units, words in zip(*(left[name].to_pylist() for name in ("block", "units", "words"))):
+        a, b, ids, total = a[order], b[order], ids[order], total[order]
+        by_rank = np.argsort(-total, kind="stable")
+        rank = np.empty(len(by_rank), np.int64)
+        rank[by_rank] = np.arange(len(by_rank))
+        for block, names, units, words in zip(*(left[name].to_pylist() for name in ("block", "names", "units", "words"))):
             units, words = _sequences(units, words)
             at = _neighbours(units, words, length)
             longer = np.full(len(units), -1)
@@ -163,16 +173,17 @@ def _renamed(blocks: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
                 # Both columns become one sorted key: the place of the first among those known, then the second.
                 firsts, span = np.unique(a), int(max(b.max(), words.max())) + 1
                 keys = np.searchsorted(firsts, a) * span + b
-                place = np.searchsorted(firsts, units[at])
-                known = firsts[np.minimum(place, len(firsts) - 1)] == units[at]
+                held_ids = units[at] if names is None else _unpacked(names)[units[at]]
+                place = np.searchsorted(firsts, held_ids)
+                known = firsts[np.minimum(place, len(firsts) - 1)] == held_ids
                 wanted = place * span + words[at + length]
                 hit = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 longer[at] = np.where(known & (keys[hit] == wanted), rank[hit], -1)
             near = _near(longer, length + 1)
-            out.append({"block": block, "units": _packed(longer[near]), "words": _packed(words[near])})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("units", pa.binary()), ("words", pa.binary())]))
+            out.append({"block": block, "names": _packed(ids[by_rank]), "units": _packed(longer[near]), "words": _packed(words[near])})
+        return pa.Table.from_pylist(out, ARROW_BLOCK)
 
-    return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, "block bigint, units binary, words binary")
+    return blocks.groupBy("block").cogroup(frequent.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, BLOCK_SCHEMA)
 
 
 def _first_ranks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -186,10 +197,10 @@ def _first_ranks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
             names = np.full(max(places.max(initial=-1), place.max(initial=-1)) + 2, -1)  # the last one stands for a break
             names[place] = rank
             words = names[places]
-            out.append({"block": block, "units": None, "words": _packed(words[_near(words, 1)])})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("units", pa.binary()), ("words", pa.binary())]))
+            out.append({"block": block, "names": None, "units": None, "words": _packed(words[_near(words, 1)])})
+        return pa.Table.from_pylist(out, ARROW_BLOCK)
 
-    return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, "block bigint, units binary, words binary")
+    return blocks.groupBy("block").cogroup(ranks.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(rename, BLOCK_SCHEMA)
 
 
 def _pairs(blocks: DataFrame, length: int) -> DataFrame:
@@ -197,10 +208,11 @@ def _pairs(blocks: DataFrame, length: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, units, words in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for block, names, units, words in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 units, words = _sequences(units, words)
                 at = _neighbours(units, words, length)
                 a, b, n = count_pairs(units[at], words[at + length])
+                a = a if names is None else _unpacked(names)[a]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), block)), pa.array(a), pa.array(b), pa.array(n)], names=["block", "a", "b", "n"])
 
     return blocks.mapInArrow(count, "block bigint, a bigint, b bigint, n bigint")
@@ -208,17 +220,18 @@ def _pairs(blocks: DataFrame, length: int) -> DataFrame:
 
 def _longer(blocks: DataFrame, length: int, longest: int, least: int) -> list[DataFrame]:
     """The frequent phrases of each length above ``length``, from blocks that hold the ranks of those of ``length``."""
-    order = [F.desc("total"), F.asc("a"), F.asc("b")]
     pairs = _pairs(blocks, length)
     if length + 1 == longest:
         totals = pairs.groupBy("a", "b").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        return [saved(ranked(totals, *order), "frequent-phrases")]
-    # A pair has at most one row a block here, so the sum runs over the blocks, not over its occurrences.
-    total = F.sum("n").over(Window.partitionBy("a", "b"))
-    with held(pairs.withColumn("total", total).where(F.col("total") >= least).drop("n"), "frequent-pairs") as frequent:
-        found = saved(ranked(frequent.select("a", "b", "total").distinct(), *order), "frequent-phrases")
-        ranks = frequent.select("block", "a", "b").join(found.select("a", "b", "rank"), ["a", "b"])
-        with held(_renamed(blocks, ranks, length), "ranked-phrases") as renamed:
+        return [saved(totals, "frequent-phrases")]
+    # All rows of a pair meet in one task, at most one for each block. There they are
+    # added up and named after the place of one of them, so names need no join.
+    dealt = pairs.repartition("a", "b").withColumn("at", F.monotonically_increasing_id())
+    pair = Window.partitionBy("a", "b")
+    named = dealt.select("block", "a", "b", F.sum("n").over(pair).alias("total"), F.min("at").over(pair).alias("id"))
+    with held(named.where(F.col("total") >= least), "frequent-pairs") as frequent:
+        found = saved(frequent.drop("block").distinct(), "frequent-phrases")
+        with held(_renamed(blocks, frequent, length), "ranked-phrases") as renamed:
             return [found, *_longer(renamed, length + 1, longest, least)]
 
 
@@ -226,9 +239,9 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     """Words and phrases that occur ``least`` times or more.
 
     Returns the words (``lang``, ``word``, ``total``, ``rank`` and ``n``, all
-    words of the language) and for each further length the phrases: ``rank``,
-    ``total``, and ``a`` and ``b``, the ranks of the phrase without its last word
-    and of that word.
+    words of the language) and for each further length the phrases: ``total``,
+    ``a`` and ``b``, the id of the phrase without its last word (the rank of a
+    single word) and the rank of that word, and, but for the longest, their own ``id``.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")), F.coalesce(F.col(text_col), F.lit("")))
     found = texts.mapInArrow(_blocks, "block bigint, lang string, words array<string>, counts array<bigint>, places binary")
@@ -269,10 +282,10 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: st
     last = words.select(F.col("rank").alias("b"), F.col("word").alias("w2"), F.col("total").alias("f2"))
     pairs = saved(pairs.join(first, "a").join(last, "b"), "phrases-of-two")
 
-    head = pairs.select(F.col("rank").alias("a"), "lang", "n", F.col("b").alias("middle"), "w1", "w2", "f1", F.col("total").alias("f12"))
+    head = pairs.select(F.col("id").alias("a"), "lang", "n", F.col("b").alias("middle"), "w1", "w2", "f1", F.col("total").alias("f12"))
     tail = pairs.select(F.col("a").alias("middle"), "b", F.col("w2").alias("w3"), F.col("f2").alias("f3"), F.col("total").alias("f23"),
-                        F.col("rank").alias("tail"))
-    triples = saved(triples.drop("rank").join(head, "a").join(tail, ["middle", "b"]).withColumns({
+                        F.col("id").alias("tail"))
+    triples = saved(triples.join(head, "a").join(tail, ["middle", "b"]).withColumns({
         "cut1": _score("total", "f1", "f23"), "cut2": _score("total", "f12", "f3")}), "phrases-of-three")
     early = F.col("cut1") <= F.col("cut2")
     longer = triples.select(
@@ -280,8 +293,8 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: st
         F.when(early, F.col("f1")).otherwise(F.col("f12")).alias("l"), F.when(early, F.col("f23")).otherwise(F.col("f3")).alias("r"),
         F.least("cut1", "cut2").alias("score"),
     )
-    within = triples.select(F.explode(F.array("a", "tail")).alias("rank"), "total").groupBy("rank").agg(F.max("total").alias("longer"))
-    shorter = pairs.join(within, "rank", "left").where(F.col("longer").isNull() | (2 * F.col("longer") < F.col("total"))).select(
+    within = triples.select(F.explode(F.array("a", "tail")).alias("id"), "total").groupBy("id").agg(F.max("total").alias("longer"))
+    shorter = pairs.join(within, "id", "left").where(F.col("longer").isNull() | (2 * F.col("longer") < F.col("total"))).select(
         "lang", "n", F.concat_ws(" ", "w1", "w2").alias("phrase"), F.col("total").alias("a"), F.col("f1").alias("l"), F.col("f2").alias("r"),
         _score("total", "f1", "f2").alias("score"),
     )

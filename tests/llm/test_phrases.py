@@ -79,3 +79,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
     counts = [(10**13 - 1, 10**13, 10**13 + 7), (3, 7, 11), (10, 10, 10)]
     found = spark.createDataFrame(counts, "a bigint, l bigint, r bigint").select(phrases._score("a", "l", "r")).collect()
     assert [r[0] for r in found] == [10**6 * a * a // (left * right) for a, left, right in counts]
+
+
+def test_longer_phrases_build_on_shorter_ones(spark):
+    docs = spark.createDataFrame([(1, "a b c d. b c d " * 12, "en", "r", "n")], SCHEMA)
+    _, longer = phrases.count_phrases(docs, longest=4)
+    # The end of one repeat and the start of the next form phrases too, 11 times.
+    assert [sorted(r.total for r in found.collect()) for found in longer] == [[11, 12, 24, 24], [11, 11, 12, 24], [11, 11, 11, 12]]
