@@ -12,8 +12,9 @@ It is trained on labelled pages: layouts with a label for each block, and up to
 article. Only this training is bounded; every page is decoded whole.
 
 Defined results: a NULL or empty page, and one without an article, has an empty
-text. Unclosed and wrongly nested tags are accepted. Repeated rows are decoded
-each. An empty table gives an empty result. Other columns are passed on.
+text. Unclosed and wrongly nested tags are accepted, ``head`` and ``body`` may be
+left out. Repeated rows are decoded each. An empty table gives an empty result.
+Other columns are passed on unless they have the name of a result.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import DataFrame, functions as F
 SAMPLE_PAGES = 300
 SILENT = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# What a page's head may hold; anything else starts its body, with or without a tag for it.
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
@@ -77,7 +80,12 @@ class _Blocks(HTMLParser):
             if self.open[k][0] in within:
                 return
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.in_head() and tag not in IN_HEAD:
+            self.leave("head")
         if tag in ("br", "hr", "img"):
             self.parts.append(" ")
         if tag not in INLINE and tag not in VOID:
@@ -95,6 +103,8 @@ class _Blocks(HTMLParser):
         self.leave(tag, () if tag not in INLINE else ("p", "div", "li", "td", "article", "section"))
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.leave("head")
         if not any(tag in SILENT for tag, _ in self.open):
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open):
