@@ -28,8 +28,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 def render_conversations(turns: DataFrame) -> DataFrame:
     """One row per maximal conversation: ``conv_id``, ``n_turns``, ``n_snapshots`` and ``text``.
 
-    ``n_snapshots`` counts equal conversations, itself included. A text that
-    spells out a turn marker gets a space inside it, so it cannot open a turn.
+    ``n_snapshots`` counts equal conversations, itself included. A text or
+    role that spells out a turn marker gets a space inside it, so it cannot open a
+    turn, and a role is kept on its one line.
     """
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -50,8 +51,8 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     maximal = whole.join(prefixes.where("NOT last").select(*key).distinct(), key, "left_anti").select(
         "conv", F.col("place").alias("n_turns"), "n_snapshots"
     )
-    body = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "< |$1|>")
-    said = F.concat(F.lit(TURN_START), "role", F.lit("\n"), body, F.lit(TURN_END))
+    role, body = (F.regexp_replace(part, r"<\|(im_start|im_end)\|>", "< |$1|>") for part in ("role", "text"))
+    said = F.concat(F.lit(TURN_START), F.regexp_replace(role, r"[\r\n]+", " "), F.lit("\n"), body, F.lit(TURN_END))
     texts = placed.join(maximal, "conv").groupBy("conv", "n_turns", "n_snapshots").agg(
         F.sort_array(F.collect_list(F.struct("place", said.alias("said")))).alias("turns")
     )
