@@ -1,10 +1,10 @@
 """Lines that repeat, exactly or nearly, anywhere in a corpus.
 
 1. Lines are normalised (lower case, single spaces); equal ones form a class,
-   told apart by a 128-bit digest. Only one line of each class goes on.
-2. It gets a MinHash signature of its character shingles, cut into bands. Lines
+   told apart by a 128-bit digest.
+2. A class gets a MinHash signature of its character shingles, cut into bands. Lines
    that agree in a band share a bucket; lines at the threshold miss each other
-   in all bands about once in 4,000 times.
+   in all bands about once in 5,000 times.
 3. Every line of a bucket is compared with the bucket's first, on the exact
    Jaccard similarity of all shingles. That connects most buckets, and as near
    copies share many buckets with one first line, most pairs occur once.
@@ -32,33 +32,30 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.storage import saved
 
 SHINGLE_CHARS = 9
-BANDS = 16
-BAND_ROWS = 4
+BANDS = 12
+BAND_ROWS = 3
 BLOCK_CHARS = 100_000
+MARK_WORDS = 1 << 18
+STEP_CHARS = 16
+SHINGLES_PER_ROW = 8
 # White space other than a single plain space.
 LOOSE_SPACE = r"[\s\p{Z}&&[^ ]][\s\p{Z}]*| [\s\p{Z}]+"
-# Steps of 64 characters, each with those that its last shingle reaches into.
+# Short steps, each with the characters that its last shingle reaches into.
 # Places in a short string are found fast, whatever the length of the line.
-STEPS = rf"(?s)(?=(.{{{SHINGLE_CHARS},{SHINGLE_CHARS + 63}}})).{{1,64}}"
+STEPS = rf"(?s)(?=(.{{{SHINGLE_CHARS},{SHINGLE_CHARS + STEP_CHARS - 1}}})).{{1,{STEP_CHARS}}}"
 
 
 def _steps(line: str | Column) -> Column:
     return F.regexp_extract_all(line, F.lit(STEPS), F.lit(1))
 
 
-def _starts(step: str | Column) -> Column:
-    return F.sequence(F.lit(1), F.char_length(step) - (SHINGLE_CHARS - 1))
-
-
-def _shingle(step: str | Column, start: str | Column) -> Column:
-    return F.xxhash64(F.substring(step, start, F.lit(SHINGLE_CHARS)))
-
-
 def _shingle_set(line: str | Column) -> Column:
     """The distinct shingles of a line, as hashes of 64 bits."""
-    return F.array_distinct(F.flatten(F.transform(
-        _steps(line), lambda step: F.transform(_starts(step), lambda start: _shingle(step, start))
-    )))
+    def hashes(step: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.char_length(step) - (SHINGLE_CHARS - 1))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(step, start, F.lit(SHINGLE_CHARS))))
+
+    return F.array_distinct(F.flatten(F.transform(_steps(line), hashes)))
 
 
 def _similar(one: Column, other: Column, percent: int) -> Column:
@@ -69,30 +66,55 @@ def _similar(one: Column, other: Column, percent: int) -> Column:
     return close & (100 * common >= percent * (total - common))
 
 
-def _band_keys(texts: DataFrame) -> DataFrame:
-    """``node`` and one ``key`` for each band of its MinHash signature.
+def _band_keys(lines: DataFrame) -> DataFrame:
+    """``class`` and ``keys``, one for each band of its MinHash signature.
 
-    Row k of a signature is the shingle hash that lies nearest to the k-th seed,
-    by exclusive or: every shingle is as likely as any other to be that one.
+    A row of a signature is the shingle hash that lies nearest to the row's seed,
+    by exclusive or: every shingle is as likely as any other to be that one. The
+    rows of a band use hashes of their own, and the seeds of different bands lie
+    far apart, so that short lines are found as surely as long ones. Several
+    shingles share a row of the table, as that takes half the time.
     """
     rng = random.Random(SHINGLE_CHARS)
-    seeds = [rng.getrandbits(64) - (1 << 63) for _ in range(BANDS * BAND_ROWS)]
-    steps = texts.select("node", F.explode(_steps("line")).alias("step"))
-    shingles = steps.select("node", "step", F.explode(_starts("step")).alias("start")).select(
-        "node", _shingle("step", F.col("start")).alias("hash")
-    )
-    signed = shingles.groupBy("node").agg(
-        *[F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"row{k}") for k, seed in enumerate(seeds)]
-    )
-    keys = [F.xxhash64(F.lit(b), *[f"row{b * BAND_ROWS + k}" for k in range(BAND_ROWS)]) for b in range(BANDS)]
-    return signed.select("node", F.explode(F.array(*keys)).alias("key"))
+    seeds = [[(b << 28 | rng.getrandbits(28)) - (1 << 31) for _ in range(BAND_ROWS)] for b in range(BANDS)]
+    steps = lines.select("class", F.explode(_steps("line")).alias("step"))
+    steps = steps.withColumn("last", F.char_length("step") - (SHINGLE_CHARS - 1))
+    starts = steps.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW))))
+    # Past the end of a step, its last shingle is taken again, which changes nothing.
+    shingles = starts.select("class", *[
+        F.hash(F.substring("step", F.least(F.col("start") + k, "last"), F.lit(SHINGLE_CHARS))).alias(f"shingle{k}")
+        for k in range(SHINGLES_PER_ROW)
+    ])
+    hashes = shingles.select("class", *[
+        F.hash(F.lit(row), f"shingle{k}").alias(f"hash{row}_{k}") for row in range(BAND_ROWS) for k in range(SHINGLES_PER_ROW)
+    ])
+    signed = hashes.groupBy("class").agg(*[
+        F.min(F.least(*[F.col(f"hash{row}_{k}").bitwiseXOR(F.lit(seed)) for k in range(SHINGLES_PER_ROW)])).alias(f"row{band}_{row}")
+        for band, of_band in enumerate(seeds) for row, seed in enumerate(of_band)
+    ])
+    keys = [F.xxhash64(F.lit(band), *[f"row{band}_{row}" for row in range(BAND_ROWS)]) for band in range(BANDS)]
+    return signed.select("class", F.array(*keys).alias("keys"))
+
+
+def _texts_of(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node`` and ``line`` of the classes in ``wanted``.
+
+    A bit map of fixed size, in which the bits of all wanted classes are set,
+    keeps most other lines out of the shuffle.
+    """
+    place = F.xxhash64("class")
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(xxhash64(class) & 63 AS int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = lines.select("class", "line", word.alias("word")).join(F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return marked.groupBy("class").agg(F.any_value("line").alias("line")).join(wanted, "class").select("node", "line")
 
 
 def _remaining_links(members: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between the parts into which ``links`` leave the members of a bucket."""
     parts = connected_components(links)
     # Buckets of two have had their only pair compared.
-    placed = saved(members.where("n > 2").join(parts, "node", "left").select(
+    sized = members.where("n > 2").join(texts.select("node", F.char_length("line").alias("chars")), "node")
+    placed = saved(sized.join(parts, "node", "left").select(
         "key", "node", "chars", F.coalesce("component", "node").alias("component")
     ), "line-bucket-parts")
     sizes = placed.groupBy("key", "component").agg(F.sum("chars").alias("chars"))
@@ -110,7 +132,7 @@ def _remaining_links(members: DataFrame, links: DataFrame, texts: DataFrame, per
         F.transform(others, lambda x: F.struct(F.least(x, own).alias("x"), F.greatest(x, own).alias("y"))),
         F.transform(F.sequence(F.lit(1).cast("bigint"), "main_blocks"), lambda y: F.struct(own.alias("x"), (-y).alias("y"))),
     ))
-    tasks = dealt.join(texts.select("node", "line"), "node").select("key", "node", "component", "block", "line", F.inline(pairs))
+    tasks = dealt.join(texts, "node").select("key", "node", "component", "block", "line", F.inline(pairs))
     line = F.struct("node", "component", "line")
     blocks = tasks.groupBy("key", "x", "y").agg(
         F.collect_list(F.when(F.col("block") == F.col("x"), line)).alias("ones"),
@@ -135,42 +157,49 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"))
 
 
+def _single_spaced(line: Column) -> Column:
+    """``line`` with runs of white space as one space, none at its ends.
+
+    Most lines are so already, which a search for fixed strings tells much
+    sooner than a pattern does.
+    """
+    loose = F.octet_length(line) != F.char_length(line)
+    for space in ("  ", "\t", "\r", "\x0b", "\x0c"):
+        loose = loose | F.contains(line, F.lit(space))
+    return F.btrim(F.when(loose, F.regexp_replace(line, LOOSE_SPACE, " ")).otherwise(line))
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """``doc``, ``line_no``, the normalised ``line`` and its ``class``, for all lines that are not blank."""
     lines = texts.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim(F.regexp_replace("line", LOOSE_SPACE, " "))).where("line != ''")
+    lines = lines.withColumn("line", _single_spaced(F.col("line"))).where("line != ''")
     return lines.withColumn("class", F.unhex(F.md5("line")))
 
 
 def find_duplicate_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to drop: ``doc`` (a struct of ``id`` and text digest) and ``line_no`` from 0."""
     lines = _lines(_keyed(docs, id_col, text_col))
-    texts = lines.groupBy("class").agg(
-        F.min(F.struct("doc", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("line").alias("line")
-    )
-    texts = saved(texts.withColumn("node", F.monotonically_increasing_id()), "line-texts")
-    classes = texts.select("class", "first", "n", "node")
+    numbered = saved(lines.select("doc", "line_no", "class"), "lines")
+    signed = saved(_band_keys(lines).withColumn("node", F.monotonically_increasing_id()), "line-bands")
 
-    keyed = saved(_band_keys(texts), "line-bands")
+    keyed = signed.select("node", F.explode("keys").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = keyed.join(buckets, "key").join(texts.select("node", F.char_length("line").alias("chars")), "node")
-    members = saved(members, "line-buckets")
+    members = saved(keyed.join(buckets, "key"), "line-buckets")
+    wanted = saved(signed.select("node", "class").join(members, "node", "left_semi"), "line-candidates")
+    texts = saved(_texts_of(wanted, lines), "line-texts")
+
     near = members.where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    pairs = near.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b"
-    )
+    pairs = near.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     sets = pairs.select("a", "b", _shingle_set("line_a").alias("one"), _shingle_set("line_b").alias("other"))
     links = saved(sets.where(_similar(F.col("one"), F.col("other"), percent)).select("a", "b"), "line-links")
     links = links.union(_remaining_links(members, links, texts, percent))
-    components = saved(connected_components(links), "line-components")
+    components = connected_components(links).join(wanted, "node").select("class", "component")
 
-    # A class of one line without a component has nothing to drop.
-    repeated = classes.join(components, "node", "left").where("n > 1 OR component IS NOT NULL").select(
-        "class", "first", F.coalesce("component", "node").alias("component")
-    )
-    leading = repeated.groupBy("component").agg(F.min("first").alias("stays"))
-    stays = repeated.join(leading, "component").select("class", "stays")
-    return lines.select("doc", "line_no", "class").join(stays, "class").where(F.struct("doc", "line_no") != F.col("stays")).select("doc", "line_no")
+    classes = numbered.groupBy("class").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
+    linked = saved(classes.join(components, "class", "left").where("n > 1 OR component IS NOT NULL"), "line-components")
+    leading = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays"))
+    stays = linked.join(leading, "component", "left").select("class", F.coalesce("stays", "first").alias("stays"))
+    return numbered.join(stays, "class").where(F.struct("doc", "line_no") != F.col("stays")).select("doc", "line_no")
 
 
 def per_document(lines: DataFrame) -> DataFrame:
