@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import normalize_label
@@ -29,6 +29,7 @@ from tablewright.operators.relational import (
     BROADCAST_MAX_ROWS,
     broadcast_if_small,
     duplicate_key_rows,
+    key_for_values,
     left_join_splitting_hot_keys,
 )
 from tablewright.sources.tables import DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS
@@ -41,6 +42,29 @@ EXCLUDED_BUY_MARKERS = ("BidManager", "DART")
 BRAND_COLUMN = "new_bda_brand_names"
 WEEKLY_GROUP_COLUMNS = (*DELIVERY_DIMENSIONS, BRAND_COLUMN)
 
+# What differs between the rows of one placement in one month; all other columns describe the placement.
+ROW_COLUMNS = ("dma", "bda_start_week", "bda_end_week", "impressions", "loaded_at")
+
+
+def sum_by_dimensions(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """``rows`` grouped by ``keys`` (NULL equals NULL), by default with their summed ``impressions``.
+
+    The texts that describe a placement are shuffled once for each combination
+    and not with every row (see :func:`key_for_values`).
+    """
+    sums = sums or {"impressions": F.sum("impressions")}
+    placement = [c for c in keys if c in WEEKLY_GROUP_COLUMNS and c not in ROW_COLUMNS]
+    short, values = key_for_values(rows, placement, "__placement")
+    grouped = short.groupBy("__placement", *[q(c) for c in keys if c not in placement]).agg(
+        *[total.alias(name) for name, total in sums.items()])
+    return grouped.join(values, "__placement").select(*[q(c) for c in keys], *sums)
+
+
+def drop_resent_rows(delivery: DataFrame) -> DataFrame:
+    """Delivery rows without identical copies, compared in every column as stored."""
+    short, values = key_for_values(delivery, [c for c in delivery.columns if c not in ROW_COLUMNS], "__placement")
+    return short.distinct().join(values, "__placement").select(*[q(c) for c in delivery.columns])
+
 
 def delivery_period_rows(delivery: DataFrame, start: date | str, end: date | str,
                          brand_suffix: str = AGENCY_BRAND_SUFFIX,
@@ -58,11 +82,8 @@ def extract_period_impressions(delivery: DataFrame, start: date | str, end: date
     """Impressions of the period summed by the 17 dimensions as stored.
 
     NULL groups with NULL; the sum is NULL only when every row is NULL.
-    Partial aggregation runs before the shuffle, so a hot campaign is
-    pre-summed per task.
     """
-    rows = delivery_period_rows(delivery, start, end, **filters)
-    return rows.groupBy(*[q(c) for c in DELIVERY_DIMENSIONS]).agg(F.sum("impressions").alias("impressions"))
+    return sum_by_dimensions(delivery_period_rows(delivery, start, end, **filters), DELIVERY_DIMENSIONS)
 
 
 def clean_delivery(extract: DataFrame) -> DataFrame:
@@ -124,9 +145,7 @@ def weekly_brand_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFram
     """
     enriched = format_markets(attach_brands(clean, brand_map))
     kept = enriched.where(null_count(WEEKLY_GROUP_COLUMNS) == 0)
-    return kept.groupBy(*[q(c) for c in WEEKLY_GROUP_COLUMNS]).agg(
-        F.sum(F.coalesce(q("impressions"), F.lit(0))).alias("impressions")
-    )
+    return sum_by_dimensions(kept, WEEKLY_GROUP_COLUMNS, impressions=F.sum(F.coalesce(q("impressions"), F.lit(0))))
 
 
 def lost_null_key_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFrame:
