@@ -27,18 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.clean import q
-from tablewright.operators.delivery import delivery_period_rows
-from tablewright.session import list_folders
+from tablewright.operators.delivery import delivery_period_rows, sum_by_dimensions
+from tablewright.session import fresh_folder, list_folders
 from tablewright.sources.publish import completed_copy, publish_once
 from tablewright.sources.tables import AD_DELIVERY, DELIVERY_DIMENSIONS
 
 WHOLE_SPAN = ("2023-07-03", "2025-06-29")
 
 
-def _partial_sums(rows: DataFrame, keys: Sequence[str] = DELIVERY_DIMENSIONS) -> DataFrame:
-    return rows.groupBy(*[q(k) for k in keys]).agg(F.sum("impressions").alias("impressions"))
-
-
 def start_weekly_stream(spark: SparkSession, source_dir: str, result_root: str, file_glob: str = "*.parquet",
                         start: str = WHOLE_SPAN[0], end: str = WHOLE_SPAN[1],
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -56,7 +52,7 @@ def start_weekly_stream(spark: SparkSession, source_dir: str, result_root: str,
     partials = f"{result_root}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_once(_partial_sums(batch), [partials], f"{batch_id:012d}")
+        publish_once(sum_by_dimensions(batch, DELIVERY_DIMENSIONS), [partials], f"{batch_id:012d}")
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{result_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,7 +67,7 @@ def read_weekly_stream(spark: SparkSession, result_root: str) -> DataFrame:
         fields = [AD_DELIVERY[c] for c in DELIVERY_DIMENSIONS]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         return spark.createDataFrame([], ddl + ", impressions bigint")
-    return _partial_sums(spark.read.parquet(*paths))
+    return sum_by_dimensions(spark.read.parquet(*paths), DELIVERY_DIMENSIONS)
 
 
 # ----- late-row upsert into a published table --------------------------------
@@ -148,7 +144,7 @@ def late_rows_extract(delivery: DataFrame, cutoff: str, after: bool, span: tuple
     t = F.lit(cutoff).cast("timestamp")
     loaded = F.col("loaded_at")
     rows = delivery.where(loaded >= t) if after else delivery.where((loaded < t) | loaded.isNull())
-    return _partial_sums(delivery_period_rows(rows, *span))
+    return sum_by_dimensions(delivery_period_rows(rows, *span), DELIVERY_DIMENSIONS)
 
 
 def new_batch_id() -> str:
