@@ -82,11 +82,8 @@ def merge_by_key(table: DataFrame, batch: DataFrame, keys: Sequence[str] = DELIV
     """
     base = table.select(*[q(k) for k in keys], "impressions", F.lit(1).alias("__in_table"), F.lit(0).alias("__in_batch"))
     new = batch.select(*[q(k) for k in keys], "impressions", F.lit(0).alias("__in_table"), F.lit(1).alias("__in_batch"))
-    merged = base.unionByName(new).groupBy(*[q(k) for k in keys]).agg(
-        F.sum("impressions").alias("impressions"),
-        F.max("__in_table").alias("__t"),
-        F.max("__in_batch").alias("__b"),
-    )
+    merged = sum_by_dimensions(base.unionByName(new), keys, impressions=F.sum("impressions"),
+                               __t=F.max("__in_table"), __b=F.max("__in_batch"))
     return merged.select(*[q(k) for k in keys], "impressions",
                          ((F.col("__t") == 1) & (F.col("__b") == 1)).alias("revised"))
 
@@ -130,7 +127,10 @@ def apply_late_batch(batch: DataFrame, table_root: str, batch_id: str,
     if any(v[1] == batch_id for v in versions):
         return False
     current = spark.read.parquet(versions[-1][2])
-    merged = merge_by_key(current, batch, keys)
+    # The merge reads the batch twice, so it is summed up only once.
+    folder = fresh_folder(spark, "late_batch")
+    batch.write.parquet(folder)
+    merged = merge_by_key(current, spark.read.schema(batch.schema).parquet(folder), keys)
     publish_once(merged, [f"{table_root}/versions"], f"v{versions[-1][0] + 1:08d}-{batch_id}")
     return True
 
