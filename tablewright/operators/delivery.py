@@ -7,7 +7,7 @@ extract, so a refresh can persist it once and scan the source once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -46,18 +46,23 @@ WEEKLY_GROUP_COLUMNS = (*DELIVERY_DIMENSIONS, BRAND_COLUMN)
 ROW_COLUMNS = ("dma", "bda_start_week", "bda_end_week", "impressions", "loaded_at")
 
 
-def sum_by_dimensions(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+def sum_by_dimensions(rows: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame] | None = None,
+                      **sums: Column) -> DataFrame:
     """``rows`` grouped by ``keys`` (NULL equals NULL), by default with their summed ``impressions``.
 
     The texts that describe a placement are shuffled once for each combination
-    and not with every row (see :func:`key_for_values`).
+    and not with every row (see :func:`key_for_values`). ``describe`` joins more
+    columns to these combinations, which repeats or drops sums as it would if
+    they were joined to the result.
     """
     sums = sums or {"impressions": F.sum("impressions")}
     placement = [c for c in keys if c in WEEKLY_GROUP_COLUMNS and c not in ROW_COLUMNS]
     short, values = key_for_values(rows, placement, "__placement")
     grouped = short.groupBy("__placement", *[q(c) for c in keys if c not in placement]).agg(
         *[total.alias(name) for name, total in sums.items()])
-    return grouped.join(values, "__placement").select(*[q(c) for c in keys], *sums)
+    described = describe(values) if describe else values
+    added = [q(c) for c in described.columns if c not in values.columns]
+    return grouped.join(described, "__placement").select(*[q(c) for c in keys], *sums, *added)
 
 
 def drop_resent_rows(delivery: DataFrame) -> DataFrame:
@@ -137,15 +142,17 @@ def format_markets(df: DataFrame) -> DataFrame:
     return df.withColumn("dma", normalize_label(q("dma")))
 
 
-def weekly_brand_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFrame:
+def weekly_brand_impressions(clean: DataFrame, brand_map: DataFrame,
+                             describe: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Branded weekly impressions re-summed after cleaning.
 
     Rows with a NULL in any of the 18 grouping columns are dropped, as the
     refresh has always done; :func:`lost_null_key_impressions` reports them.
+    ``describe`` is that of :func:`sum_by_dimensions`.
     """
     enriched = format_markets(attach_brands(clean, brand_map))
     kept = enriched.where(null_count(WEEKLY_GROUP_COLUMNS) == 0)
-    return sum_by_dimensions(kept, WEEKLY_GROUP_COLUMNS, impressions=F.sum(F.coalesce(q("impressions"), F.lit(0))))
+    return sum_by_dimensions(kept, WEEKLY_GROUP_COLUMNS, describe, impressions=F.sum(F.coalesce(q("impressions"), F.lit(0))))
 
 
 def lost_null_key_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFrame:
@@ -175,21 +182,24 @@ def lost_null_key_impressions(clean: DataFrame, brand_map: DataFrame) -> DataFra
     return per_column.unionByName(total)
 
 
-def attach_hierarchy(weekly: DataFrame, hierarchy: DataFrame, hot_campaigns: Sequence = ()) -> DataFrame:
-    """Left join weekly rows to the cleaned hierarchy on campaign (NULL matches NULL).
+def attach_hierarchy(placements: DataFrame, hierarchy: DataFrame, hot_campaigns: Sequence = ()) -> DataFrame:
+    """Left join placements to the cleaned hierarchy on campaign (NULL matches NULL).
 
     The hierarchy grows with the number of campaigns, so it is not broadcast
     whole. ``hot_campaigns`` (campaigns with a large share of the rows) are
     split off and joined against a broadcast of their own few hierarchy rows.
     """
     h = hierarchy.select(q("campaign_id").alias("__cid"), *[q(c) for c in HIERARCHY_COLUMNS])
-    return left_join_splitting_hot_keys(weekly, h, "campaign_id", "__cid", hot_campaigns)
+    return left_join_splitting_hot_keys(placements, h, "campaign_id", "__cid", hot_campaigns)
 
 
-def publishable_rows(weekly: DataFrame, hierarchy: DataFrame, refresh_qtr: str, tactic: str = "DCM",
+def publishable_rows(clean: DataFrame, brand_map: DataFrame, hierarchy: DataFrame, refresh_qtr: str, tactic: str = "DCM",
                      hot_campaigns: Sequence = ()) -> DataFrame:
-    """The refresh's published layout: weekly rows, hierarchy, tactic and quarter."""
-    return attach_hierarchy(weekly, hierarchy, hot_campaigns).withColumns(
+    """The refresh's published layout: weekly rows, hierarchy, tactic and quarter.
+
+    The hierarchy is joined to each placement once, not to all its weeks and markets.
+    """
+    return weekly_brand_impressions(clean, brand_map, lambda found: attach_hierarchy(found, hierarchy, hot_campaigns)).withColumns(
         {"tactic": F.lit(tactic), "refresh_qtr": F.lit(refresh_qtr)}
     )
 

@@ -1,13 +1,15 @@
 """Rows of the delivery table are shuffled without the texts that describe their placement."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import types as T
 
 from tablewright.operators import delivery as D
 from tablewright.operators.relational import key_for_values
 from tablewright.plans import campaign
-from tablewright.sources.tables import AD_DELIVERY
+from tablewright.sources.tables import AD_DELIVERY, DELIVERY_DIMENSIONS, HIERARCHY_COLUMNS
 
 
 @pytest.fixture()
@@ -40,3 +42,29 @@ def test_values_share_a_key_only_if_equal(spark):
     short, values = key_for_values(rows, ["a", "b"], "key")
     assert short.distinct().count() == values.count() == 6
     assert short.count() == 7
+
+
+@pytest.fixture()
+def shuffle_joins(spark):
+    """Small tables are joined as large ones are."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_published_rows_meet_the_hierarchy_without_moving_texts(spark, shuffle_joins, capsys):
+    # Rows made up for the test: two weeks of one placement, whose campaign has two hierarchy rows, and one of a campaign without any.
+    texts = dict.fromkeys(D.WEEKLY_GROUP_COLUMNS, "x") | dict.fromkeys(("bda_start_week", "bda_end_week"), date(2023, 7, 3))
+    clean = spark.createDataFrame(
+        [{c: (texts | {"campaign_id": campaign_id, "dma": dma})[c] for c in DELIVERY_DIMENSIONS} | {"impressions": 2}
+         for campaign_id, dma in ((1, "a"), (1, "b"), (2, "a"))],
+        T.StructType([*[AD_DELIVERY[c] for c in DELIVERY_DIMENSIONS], AD_DELIVERY["impressions"]]))
+    brands = spark.createDataFrame([("x", "brand")], f"donovon_code string, {D.BRAND_COLUMN} string")
+    hierarchy = spark.createDataFrame(
+        [(1, *[key] * len(HIERARCHY_COLUMNS)) for key in ("h", "i")], ", ".join(["campaign_id bigint", *[f"`{c}` string" for c in HIERARCHY_COLUMNS]]))
+    for hot in ([], [1]):
+        rows = D.publishable_rows(clean, brands, hierarchy, "FY24Q1", hot_campaigns=hot)
+        assert sorted((r.campaign_id, r.dma, r.Event_Key or "", r.impressions) for r in rows.collect()) == [
+            (1, "A", "h", 2), (1, "A", "i", 2), (1, "B", "h", 2), (1, "B", "i", 2), (2, "A", "", 2)]
+        assert shuffled_with_rows(rows, capsys) <= {"__placement", "sum", *D.ROW_COLUMNS}
