@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from tablewright.llm import line_duplicates
 
 
@@ -20,3 +22,12 @@ def test_white_space_and_case_do_not_part_equal_lines(spark):
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     kept = {r.doc_id: r.text for r in line_duplicates.drop_duplicate_lines(made).collect()}
     assert kept == {0: texts[0], 1: "", 2: "", 3: texts[3]}
+
+
+def test_lines_of_few_documents_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(line_duplicates, "STEP_ROWS", 10)
+    texts = [f"line {i}\n\nline {i} again" for i in range(95)]
+    whole = pa.RecordBatch.from_arrays([pa.array(range(95)), pa.array(texts)], names=["doc", "text"])
+    steps = [part.to_pydict() for part in line_duplicates._numbered(iter([whole]))]
+    assert max(len(part["doc"]) for part in steps) == 20
+    assert [(doc, no) for part in steps for doc, no in zip(part["doc"], part["line_no"])] == [(i, no) for i in range(95) for no in (0, 2)]
